@@ -470,3 +470,88 @@ def approx_group_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from courtline.operators import sketches
     rows = feat.training_rows(features(spark, folder, "full"))
     return sketches.approx_group_size_quantiles(records.group_sizes(rows))
+
+
+# ---------------------------------------------------------------- feed merge
+
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet(spark, table_path(folder, "match_feed"), "match feed")
+
+
+def read_raw(spark: SparkSession, folder: str) -> DataFrame:
+    from courtline.sources.matches import read_raw_matches
+    return read_raw_matches(spark, table_path(folder, "matches"))
+
+
+def merge_match_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The match table with the feed upserted by match_id, written as a new version and read back."""
+    from courtline.plans import merge
+    from courtline.session import scratch_path
+    from courtline.sources.snapshots import read_current, write_version
+    root = scratch_path(spark, "matches")
+    write_version(spark, merge.merge_match_feed(read_raw(spark, folder), read_feed(spark, folder)), root)
+    return read_current(spark, root)
+
+
+def merge_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of what merging the feed does to the match table."""
+    from courtline.plans import merge
+    return merge.merge_feed_summary(read_raw(spark, folder), read_feed(spark, folder))
+
+
+def incremental_retrain(spark: SparkSession, folder: str) -> DataFrame:
+    """Default-profile models retrained for the groups the feed changed, upserted into a store."""
+    from courtline.plans import merge
+    from courtline.session import scratch_path
+    out = merge.incremental_retrain(spark, read_raw(spark, folder), read_feed(spark, folder),
+                                    read_saved_models(spark, folder),
+                                    scratch_path(spark, "model-store"))
+    return out.select("player_1", "player_2", "surface", "profile", "model_kind", "feature_cols",
+                      "n_rows", "pos_weight", "base_prob", "trees")
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_match_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The match table after streaming the whole feed into it."""
+    from courtline.session import scratch_path
+    from courtline.streaming import feed
+    return feed.stream_match_feed(spark, table_path(folder, "match_feed"), read_raw(spark, folder),
+                                  scratch_path(spark, "feed-stream"))
+
+
+def stream_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Surface records kept current while the feed streams in."""
+    from courtline.session import scratch_path
+    from courtline.streaming import feed
+    return feed.stream_head_to_head(spark, table_path(folder, "match_feed"), read_raw(spark, folder),
+                                    scratch_path(spark, "h2h-stream"))
+
+
+def stream_match_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Default-profile feature rows kept current while the feed streams in."""
+    from courtline.session import scratch_path
+    from courtline.streaming import feed
+    return feed.stream_match_features(spark, table_path(folder, "match_feed"),
+                                      read_raw(spark, folder), scratch_path(spark, "features-stream"))
+
+
+def stream_retrain_touched(spark: SparkSession, folder: str) -> DataFrame:
+    """The model store after retraining the groups each streamed feed batch touches."""
+    from courtline.session import scratch_path
+    from courtline.streaming import feed
+    return feed.stream_retrain_touched(spark, table_path(folder, "match_feed"),
+                                       read_raw(spark, folder), read_saved_models(spark, folder),
+                                       scratch_path(spark, "retrain-stream"))
+
+
+def stream_request_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests answered as they stream in, from stored models and the current matches."""
+    from courtline.session import scratch_path
+    from courtline.streaming import feed
+    reqs = read_requests(spark, folder)
+    return feed.stream_request_status(
+        spark, table_path(folder, "matchup_requests"), reqs.schema, features(spark, folder, "full"),
+        read_saved_models(spark, folder), scratch_path(spark, "request-stream")).select(
+        "request_id", "surface", "player_1", "player_2", "status", "scored_match_id", "model_id",
+        "prob_1", "prob_2")

@@ -289,3 +289,14 @@ SELECT
   (SELECT count(*) FROM (SELECT * FROM fw WHERE match_id IN (SELECT match_id FROM matches)
                          EXCEPT SELECT * FROM matches)) AS updated,
   (SELECT count(*) FROM (SELECT * FROM fw INTERSECT SELECT * FROM matches)) AS unchanged"""
+
+
+# The match table after upserting the feed, newest arrival per match_id winning.
+_MERGED = """(SELECT * EXCLUDE (ingested_at) FROM match_feed
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) = 1
+  UNION ALL
+  SELECT * FROM matches WHERE match_id NOT IN (SELECT match_id FROM match_feed))"""
+
+STREAM_HEAD_TO_HEAD = HEAD_TO_HEAD.replace("FROM matches WHERE", f"FROM {_MERGED} WHERE", 1)
+
+STREAM_MATCH_FEATURES = MATCH_FEATURES_FULL.replace("FROM matches WHERE", f"FROM {_MERGED} WHERE", 1)

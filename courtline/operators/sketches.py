@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from courtline.session import ship_task_code
 from courtline.config import SURFACES
 
-# Relative standard error of the HyperLogLog++ distinct counts (4 sigma stays inside 2%).
-DISTINCT_RSD = 0.005
+# Requested relative standard error of the HyperLogLog++ distinct counts. Spark rounds it to
+# 2**15 registers, an actual error of about 0.6%, so a 2% tolerance is over three sigma.
+DISTINCT_RSD = 0.008
 # Counters kept per task by the heavy-pair summary; the estimate is low by at most N / (k + 1).
 HEAVY_COUNTERS = 2000
 # A pair is reported when its estimate reaches this share of all rows (between the 0.5% floor
@@ -62,10 +63,10 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {key: c - cut for key, c in counters.items() if c > cut}
-    rows = [(p1, p2, float(c)) for (p1, p2), c in counters.items()]
-    out = pd.DataFrame(rows, columns=["player_1", "player_2", "est"])
-    out["rows"] = seen
-    yield out
+    rows = [(p1, p2, float(c), 0) for (p1, p2), c in counters.items()]
+    # One extra row carries the task's row count (no pair).
+    rows.append((None, None, 0.0, seen))
+    yield pd.DataFrame(rows, columns=["player_1", "player_2", "est", "rows"])
 
 
 def approx_top_rivalries(labelled: DataFrame, k: int = HEAVY_COUNTERS,
@@ -81,7 +82,8 @@ def approx_top_rivalries(labelled: DataFrame, k: int = HEAVY_COUNTERS,
     summaries = labelled.select("player_1", "player_2").mapInPandas(
         lambda it: _misra_gries(it, k),
         "player_1 string, player_2 string, est double, rows long")
-    per_task = summaries.groupBy("player_1", "player_2").agg(F.sum("est").alias("est_meetings"))
+    per_task = summaries.where(F.col("player_1").isNotNull()).groupBy("player_1", "player_2").agg(
+        F.sum("est").alias("est_meetings"))
     total = summaries.groupBy().agg(F.sum("rows").alias("n"))
     # ``total`` is a single row, so the cross join is a broadcast of one value.
     joined = per_task.crossJoin(F.broadcast(total))

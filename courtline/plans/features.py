@@ -35,10 +35,19 @@ def check_profile(profile: str) -> None:
         raise ValueError(f"unknown profile {profile!r}; expected 'full' or 'fast'")
 
 
-def match_features(matches: DataFrame, profile: str = "full") -> DataFrame:
-    """Build the feature table of a profile from a cleaned match table."""
+def match_features(matches: DataFrame, profile: str = "full",
+                   only_pairs: DataFrame | None = None) -> DataFrame:
+    """Build the feature table of a profile from a cleaned match table.
+
+    With ``only_pairs`` (columns ``player_1``, ``player_2``) only those pairs
+    are built; history never crosses pairs, so their rows are unchanged and
+    the semi-join runs before the shuffle.
+    """
     check_profile(profile)
     labelled = canonical_pair(matches)
+    if only_pairs is not None:
+        labelled = labelled.join(only_pairs.select("player_1", "player_2").distinct(),
+                                 ["player_1", "player_2"], "left_semi")
     if profile == "fast":
         labelled = impute_ranks(labelled)
     labelled = labelled.select(

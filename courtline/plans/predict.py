@@ -319,8 +319,45 @@ def request_status(requests_df: DataFrame, features: DataFrame, models: DataFram
         "request_id", "surface", *PAIR, "status")
 
 
-def answer_requests_saved(requests_df: DataFrame, features: DataFrame, models: DataFrame) -> DataFrame:
-    """Answer requests from stored default-profile models, scoring each asked group once."""
+def saved_answers(features: DataFrame, models: DataFrame) -> dict[str, DataFrame]:
+    """Static lookups to answer any request from stored default-profile models.
+
+    ``pairs`` and ``groups`` say which pairs and surfaces have history,
+    ``modelled`` which have any stored 'full' model, and ``scored`` holds,
+    per group with history and a current model, the scored latest pair match.
+    Each is one row per key, so its size follows the number of pairs, not of
+    requests.
+    """
+    pairs = features.select(*PAIR).distinct()
+    groups = modelled(features).select(*GROUP).distinct()
+    model_keys = models.where(F.col("profile") == "full").select(*GROUP).distinct()
+    current = current_of_profile(models, "full").join(groups, GROUP, "left_semi")
+    latest = latest_pair_rows(features.join(current.select(*PAIR).distinct(), PAIR, "left_semi"))
+    scored = scoring.score(latest.withColumnRenamed("surface", "scored_surface"),
+                           current.select(*GROUP, "model_id", "model_kind", "base_prob", "_trees"),
+                           PAIR).withColumnRenamed("match_id", "scored_match_id")
+    return {"pairs": pairs, "groups": groups, "modelled": model_keys,
+            "scored": scored.select(*GROUP, "scored_match_id", "model_id", "prob_1", "prob_2")}
+
+
+def answer_from_lookups(requests_df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Expand requests per surface, give each a status and attach the stored-model answer."""
+    expanded = requests.expand_requests(requests_df)
+    status = requests.request_status(expanded, lookups["pairs"], lookups["groups"],
+                                     lookups["modelled"])
+    return answer_requests(status, lookups["scored"],
+                           ["scored_match_id", "model_id", "prob_1", "prob_2"])
+
+
+def answer_requests_saved(requests_df: DataFrame, features: DataFrame, models: DataFrame,
+                          precomputed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Answer requests from stored default-profile models, scoring each asked group once.
+
+    Without ``precomputed`` lookups only the groups some request asks about
+    are scored.
+    """
+    if precomputed is not None:
+        return answer_from_lookups(requests_df, precomputed)
     status = request_frame(requests_df, features, models)
     asked = asked_groups(status)
     current = current_of_profile(models, "full").join(asked, GROUP, "left_semi")
