@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.config import SURFACES
+from courtline.config import PATTERN_COLUMNS, SURFACES
 from courtline.functions import names as fn
 from courtline.operators import history, pairs, records, requests, quality
 from courtline.plans import features as feat
@@ -99,7 +99,6 @@ def orient_ages(spark: SparkSession, folder: str) -> DataFrame:
 
 def orient_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """The fast profile's prefix-swap orientation of ten winner/loser columns."""
-    from courtline.config import PATTERN_COLUMNS
     out = pairs.orient_by_pattern(labelled_matches(spark, folder))
     return out.select("match_id", *[f"{c}_{s}" for c in PATTERN_COLUMNS for s in (1, 2)])
 

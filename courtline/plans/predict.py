@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.config import FEATURES, MODEL_SCHEMA, SURFACES
+from courtline.config import MODEL_SCHEMA, SURFACES
 from courtline.functions.names import display_name, percent_text
 from courtline.operators import history, records, requests, scoring, training
 from courtline.operators.pairs import valid_pair

@@ -8,17 +8,14 @@ written store, and a failed save leaves the previous snapshot current.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.config import MODEL_KEY, MODEL_SCHEMA
 from courtline.functions.names import model_key
-from courtline.session import list_dir, path_exists, read_text, write_text
+from courtline.session import path_exists
 from courtline.sources.matches import SourceError, check_columns, read_parquet
-
-CURRENT_POINTER = "_CURRENT"
+from courtline.sources.snapshots import POINTER, current_version, write_version
 
 
 def check_model_schema(df: DataFrame) -> None:
@@ -49,10 +46,7 @@ def current_models(models: DataFrame) -> DataFrame:
 
 def store_snapshot(spark: SparkSession, store: str) -> str | None:
     """Path of the store's current snapshot, or None for an empty store."""
-    name = read_text(spark, f"{store}/{CURRENT_POINTER}")
-    if name:
-        return f"{store}/{name.strip()}"
-    return None
+    return current_version(spark, store)
 
 
 def load_models(spark: SparkSession, store: str) -> DataFrame:
@@ -80,16 +74,8 @@ def save_models(spark: SparkSession, new: DataFrame, store: str) -> str:
     snap = store_snapshot(spark, store)
     base = read_models(spark, snap) if snap else spark.createDataFrame([], MODEL_SCHEMA)
     merged = upsert_models(base, new)
-    name = f"snapshot-{uuid.uuid4().hex}"
-    path = f"{store}/{name}"
-    # Cluster by key so each snapshot file holds whole keys and reads stay balanced.
-    merged.repartition(*MODEL_KEY).write.mode("errorifexists").parquet(path)
-    write_text(spark, f"{store}/{CURRENT_POINTER}", name)
-    return path
-
-
-def snapshots(spark: SparkSession, store: str) -> list[str]:
-    return [n for n in list_dir(spark, store) if n.startswith("snapshot-")]
+    # Clustered by key so each snapshot file holds whole keys and reads stay balanced.
+    return write_version(spark, merged, store, cluster_by=MODEL_KEY)
 
 
 def with_model_key(models: DataFrame) -> DataFrame:
@@ -97,7 +83,7 @@ def with_model_key(models: DataFrame) -> DataFrame:
 
 
 def store_exists(spark: SparkSession, store: str) -> bool:
-    return path_exists(spark, f"{store}/{CURRENT_POINTER}")
+    return path_exists(spark, f"{store}/{POINTER}")
 
 
 __all__ = [
