@@ -96,7 +96,7 @@ def ship_task_code() -> None:
     """Send this package's task-side functions to Python workers by value.
 
     Functions of a registered package are pickled with their code instead of
-    by module name, so executors run ``applyInPandas``/``mapInPandas`` helpers
+    by module name, so executors run ``applyInArrow``/``mapInPandas`` helpers
     without the package being installed there.
     """
     import sys
