@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 from courtline.config import PATTERN_COLUMNS, SURFACES
 from courtline.functions import names as fn
-from courtline.operators import history, pairs, records, requests, quality
+from courtline.operators import history, pairs, quality, records, requests, sketches
 from courtline.plans import features as feat
-from courtline.sources.matches import ingest_matches as ingest, read_parquet, scan_matches
+from courtline.plans import merge, predict
+from courtline.session import cut_lineage, scratch_path
+from courtline.sources import model_store
+from courtline.sources.matches import ingest_matches as ingest
+from courtline.sources.matches import read_parquet, read_raw_matches, scan_matches
+from courtline.sources.snapshots import read_current, write_version
+from courtline.streaming import feed
 
 
 def table_path(folder: str, name: str) -> str:
@@ -236,7 +242,6 @@ def match_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Typed copy of the raw match table (NaN as NULL), written under the shared folder."""
-    from courtline.session import scratch_path
     return ingest(spark, table_path(folder, "matches"), scratch_path(spark, "matches"))
 
 
@@ -273,8 +278,7 @@ def head_to_head_requests(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- stored models
 
 def read_saved_models(spark: SparkSession, folder: str) -> DataFrame:
-    from courtline.sources.model_store import read_models
-    return read_models(spark, table_path(folder, "saved_models"))
+    return model_store.read_models(spark, table_path(folder, "saved_models"))
 
 
 def both_profiles(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -283,8 +287,7 @@ def both_profiles(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def load_models(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every stored model, with its feature and tree counts."""
-    from courtline.sources.model_store import current_models
-    current = current_models(read_saved_models(spark, folder))
+    current = model_store.current_models(read_saved_models(spark, folder))
     return current.select(
         "player_1", "player_2", "surface", "profile", "model_id", "model_kind", "feature_cols",
         "base_prob", "trees", F.size("feature_cols").alias("n_features"),
@@ -293,8 +296,6 @@ def load_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved version upserted into a fresh snapshot store, read back with model keys."""
-    from courtline.session import scratch_path
-    from courtline.sources import model_store
     store = scratch_path(spark, "model-store")
     model_store.save_models(spark, read_saved_models(spark, folder), store)
     stored = model_store.load_models(spark, store)
@@ -305,86 +306,73 @@ def save_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature row scored with the current stored model of its group, per profile."""
-    from courtline.plans import predict
     scored = predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder))
     return scored.select("match_id", "profile", "model_id", "prob_1", "prob_2")
 
 
 def predict_label(spark: SparkSession, folder: str) -> DataFrame:
     """The 0/1 class the stored model predicts for every feature row."""
-    from courtline.plans import predict
     return predict.predict_label(
         predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder)))
 
 
 def win_percentages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored-model win percentages of both sides for every feature row."""
-    from courtline.plans import predict
     return predict.win_percentages(
         predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder)))
 
 
 def predicted_winner(spark: SparkSession, folder: str) -> DataFrame:
     """The player a stored model favours for every feature row."""
-    from courtline.plans import predict
     return predict.predicted_winner(
         predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder)))
 
 
 def predict_from_saved_full(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's latest match scored with its current default-profile models."""
-    from courtline.plans import predict
     return predict.predict_from_saved_full(features(spark, folder, "full"),
                                            read_saved_models(spark, folder))
 
 
 def predict_from_saved_fast(spark: SparkSession, folder: str) -> DataFrame:
     """Each group's latest surface match scored with its current fast-profile model."""
-    from courtline.plans import predict
     return predict.predict_from_saved_fast(features(spark, folder, "fast"),
                                            read_saved_models(spark, folder))
 
 
 def outcome_shares(spark: SparkSession, folder: str) -> DataFrame:
     """One row per player and probability for every scored pair and surface."""
-    from courtline.plans import predict
     return predict.outcome_shares(predict_from_saved_full(spark, folder))
 
 
 def percent_text(spark: SparkSession, folder: str) -> DataFrame:
     """The fast profile's stored-model percentages as text with two decimals."""
-    from courtline.plans import predict
     return predict.percent_texts(predict_from_saved_fast(spark, folder))
 
 
 def verdict_from_saved(spark: SparkSession, folder: str) -> DataFrame:
     """The fast profile's verdict from stored models, with display names."""
-    from courtline.plans import predict
     return predict.verdict(predict_from_saved_fast(spark, folder))
 
 
 def model_fit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Log loss of every current stored model on its group's present rows."""
-    from courtline.plans import predict
     return predict.model_fit_report(both_profiles(spark, folder), read_saved_models(spark, folder))
 
 
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per profile and surface: groups with a current model, without one, and orphaned models."""
-    from courtline.plans import predict
     return predict.model_coverage(features(spark, folder, "full"), read_saved_models(spark, folder))
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Why each request and surface can or cannot be answered from history and stored models."""
-    from courtline.plans import predict
     return predict.request_status(read_requests(spark, folder), features(spark, folder, "full"),
                                   read_saved_models(spark, folder))
 
 
 def answer_requests_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered on three surfaces from stored default-profile models."""
-    from courtline.plans import predict
     return predict.answer_requests_saved(read_requests(spark, folder),
                                          features(spark, folder, "full"),
                                          read_saved_models(spark, folder))
@@ -394,13 +382,11 @@ def answer_requests_saved(spark: SparkSession, folder: str) -> DataFrame:
 
 def materialised_features(spark: SparkSession, folder: str, profile: str) -> DataFrame:
     """The feature table written once to the shared folder, for jobs that read it several times."""
-    from courtline.session import cut_lineage
     return cut_lineage(features(spark, folder, profile))
 
 
 def train_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """One class-weighted boosted model per valid pair and modelled surface."""
-    from courtline.plans import predict
     out = predict.train_profile(materialised_features(spark, folder, "full"), "full")
     return out.select("player_1", "player_2", "surface", "profile", "model_kind", "feature_cols",
                       "n_rows", "pos_weight", "base_prob", "trees")
@@ -408,7 +394,6 @@ def train_weighted(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_unweighted(spark: SparkSession, folder: str) -> DataFrame:
     """One unweighted boosted model per valid pair and modelled surface."""
-    from courtline.plans import predict
     out = predict.train_profile(materialised_features(spark, folder, "fast"), "fast")
     return out.select("player_1", "player_2", "surface", "profile", "model_kind", "feature_cols",
                       "n_rows", "pos_weight", "base_prob", "trees")
@@ -416,22 +401,17 @@ def train_unweighted(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_full(spark: SparkSession, folder: str) -> DataFrame:
     """Train, store, reload and score every valid pair on each modelled surface."""
-    from courtline.plans import predict
-    from courtline.session import scratch_path
     feats = materialised_features(spark, folder, "full")
     return predict.predict_full(spark, feats, scratch_path(spark, "model-store"))
 
 
 def predict_fast(spark: SparkSession, folder: str) -> DataFrame:
     """Record, in-memory model and favourite for every valid pair and modelled surface."""
-    from courtline.plans import predict
     return predict.predict_fast(materialised_features(spark, folder, "fast"))
 
 
 def predict_full_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered with the default profile, training only the groups asked about."""
-    from courtline.plans import predict
-    from courtline.session import scratch_path
     feats = materialised_features(spark, folder, "full")
     return predict.predict_full_requests(spark, read_requests(spark, folder), feats,
                                          scratch_path(spark, "model-store"))
@@ -439,7 +419,6 @@ def predict_full_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_fast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered with the fast profile, training only the groups asked about."""
-    from courtline.plans import predict
     feats = materialised_features(spark, folder, "fast")
     return predict.predict_fast_requests(read_requests(spark, folder), feats)
 
@@ -448,25 +427,21 @@ def predict_fast_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_player_count(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct players (HyperLogLog++, one pass)."""
-    from courtline.operators import sketches
     return sketches.approx_player_count(labelled_matches(spark, folder))
 
 
 def approx_pair_count(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct pairs per modelled surface and overall."""
-    from courtline.operators import sketches
     return sketches.approx_pair_count(labelled_matches(spark, folder))
 
 
 def approx_top_rivalries(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs that hold a large share of all matches, from per-task heavy-hitter summaries."""
-    from courtline.operators import sketches
     return sketches.approx_top_rivalries(labelled_matches(spark, folder))
 
 
 def approx_group_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated training-group sizes at the 50th to 99.9th percentiles, and the largest."""
-    from courtline.operators import sketches
     rows = feat.training_rows(features(spark, folder, "full"))
     return sketches.approx_group_size_quantiles(records.group_sizes(rows))
 
@@ -478,15 +453,11 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
-    from courtline.sources.matches import read_raw_matches
     return read_raw_matches(spark, table_path(folder, "matches"))
 
 
 def merge_match_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The match table with the feed upserted by match_id, written as a new version and read back."""
-    from courtline.plans import merge
-    from courtline.session import scratch_path
-    from courtline.sources.snapshots import read_current, write_version
     root = scratch_path(spark, "matches")
     write_version(spark, merge.merge_match_feed(read_raw(spark, folder), read_feed(spark, folder)), root)
     return read_current(spark, root)
@@ -494,14 +465,11 @@ def merge_match_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of what merging the feed does to the match table."""
-    from courtline.plans import merge
     return merge.merge_feed_summary(read_raw(spark, folder), read_feed(spark, folder))
 
 
 def incremental_retrain(spark: SparkSession, folder: str) -> DataFrame:
     """Default-profile models retrained for the groups the feed changed, upserted into a store."""
-    from courtline.plans import merge
-    from courtline.session import scratch_path
     out = merge.incremental_retrain(spark, read_raw(spark, folder), read_feed(spark, folder),
                                     read_saved_models(spark, folder),
                                     scratch_path(spark, "model-store"))
@@ -513,32 +481,24 @@ def incremental_retrain(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_match_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The match table after streaming the whole feed into it."""
-    from courtline.session import scratch_path
-    from courtline.streaming import feed
     return feed.stream_match_feed(spark, table_path(folder, "match_feed"), read_raw(spark, folder),
                                   scratch_path(spark, "feed-stream"))
 
 
 def stream_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """Surface records kept current while the feed streams in."""
-    from courtline.session import scratch_path
-    from courtline.streaming import feed
     return feed.stream_head_to_head(spark, table_path(folder, "match_feed"), read_raw(spark, folder),
                                     scratch_path(spark, "h2h-stream"))
 
 
 def stream_match_features(spark: SparkSession, folder: str) -> DataFrame:
     """Default-profile feature rows kept current while the feed streams in."""
-    from courtline.session import scratch_path
-    from courtline.streaming import feed
     return feed.stream_match_features(spark, table_path(folder, "match_feed"),
                                       read_raw(spark, folder), scratch_path(spark, "features-stream"))
 
 
 def stream_retrain_touched(spark: SparkSession, folder: str) -> DataFrame:
     """The model store after retraining the groups each streamed feed batch touches."""
-    from courtline.session import scratch_path
-    from courtline.streaming import feed
     return feed.stream_retrain_touched(spark, table_path(folder, "match_feed"),
                                        read_raw(spark, folder), read_saved_models(spark, folder),
                                        scratch_path(spark, "retrain-stream"))
@@ -546,8 +506,6 @@ def stream_retrain_touched(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered as they stream in, from stored models and the current matches."""
-    from courtline.session import scratch_path
-    from courtline.streaming import feed
     reqs = read_requests(spark, folder)
     return feed.stream_request_status(
         spark, table_path(folder, "matchup_requests"), reqs.schema, features(spark, folder, "full"),

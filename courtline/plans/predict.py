@@ -61,8 +61,7 @@ def current_of_profile(models: DataFrame, profile: str) -> DataFrame:
 
 def latest_pair_rows(features: DataFrame) -> DataFrame:
     """Each pair's latest feature row on any surface (all feature columns)."""
-    cols = [c for c in FEATURE_COLUMNS]
-    return history.latest_rows(features, PAIR, cols)
+    return history.latest_rows(features, PAIR, FEATURE_COLUMNS)
 
 
 def latest_group_rows(features: DataFrame) -> DataFrame:
