@@ -51,3 +51,25 @@ def test_request_stream_equals_batch_answer(spark, small, scratch):
     got = jobs.stream_request_status(spark, small)
     want = jobs.answer_requests_saved(spark, small)
     assert not diff(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_restart_mid_stream_and_late_older_rows(spark, small, scratch):
+    """Half the files, a stop, then the rest; later files hold older arrivals first."""
+    table = pq.read_table(os.path.join(small, "match_feed.parquet"))
+    table = table.sort_by([("ingested_at", "descending")])  # newest rows arrive first
+    step = -(-table.num_rows // 4)
+    parts = [table.slice(i * step, step) for i in range(4)]
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    for i in range(2):
+        pq.write_table(parts[i], os.path.join(feed_dir, f"part-{i:03d}.parquet"))
+    matches = jobs.read_raw(spark, small)
+    root = os.path.join(scratch, "state")
+    feed.stream_head_to_head(spark, feed_dir, matches, root, files_per_batch=1)
+    for i in range(2, 4):
+        pq.write_table(parts[i], os.path.join(feed_dir, f"part-{i:03d}.parquet"))
+    got = feed.stream_head_to_head(spark, feed_dir, matches, root, files_per_batch=1)
+    want = rows_of_duck(duck(small), jobs_sql.STREAM_HEAD_TO_HEAD)
+    assert not diff(rows_of_spark(got), want)
+    merged = feed.stream_match_feed(spark, feed_dir, matches, root, files_per_batch=1)
+    assert not diff(rows_of_spark(merged), rows_of_duck(duck(small), jobs_sql.MERGE_MATCH_FEED))
