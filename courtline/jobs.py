@@ -197,6 +197,11 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     return records.head_to_head(labelled_matches(spark, folder))
 
 
+def player_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's matches, wins and losses on clay, grass and hard."""
+    return records.player_records(labelled_matches(spark, folder))
+
+
 def class_weight(spark: SparkSession, folder: str) -> DataFrame:
     """The default profile's positive-class weight per pair and surface."""
     return records.class_weight(head_to_head(spark, folder)).select(

@@ -166,6 +166,14 @@ WHERE (player_1, player_2) IN (SELECT player_1, player_2 FROM rs WHERE player_1
 
 HEAD_TO_HEAD = _H2H + "\nSELECT player_1, player_2, surface, meetings, wins_1, wins_2 FROM g"
 
+PLAYER_RECORDS = _CLEAN + """
+SELECT player, surface, count(*) AS matches, count(*) FILTER (WHERE won = 1) AS wins,
+       count(*) FILTER (WHERE won = 0) AS losses
+FROM (SELECT w AS player, lower(surface) AS surface, 1 AS won FROM c
+      UNION ALL SELECT l, lower(surface), 0 FROM c)
+WHERE surface IN ('clay', 'grass', 'hard')
+GROUP BY 1, 2"""
+
 CLASS_WEIGHT = _H2H + """
 SELECT player_1, player_2, surface, meetings, wins_1,
        coalesce(meetings / nullif(2.0 * wins_1, 0), 1.5) AS pos_weight FROM g"""

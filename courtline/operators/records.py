@@ -105,6 +105,23 @@ def constant_models(training: DataFrame) -> DataFrame:
     return full.unionByName(fast)
 
 
+def player_records(labelled: DataFrame) -> DataFrame:
+    """Each player's matches, wins and losses per modelled surface, over every opponent.
+
+    Every named match counts once for each side (one scan, ``inline`` of the
+    two sides); a self-match counts as one win and one loss for that player.
+    A partial aggregate, so a prolific player costs one row per map task.
+    """
+    sides = F.array(
+        F.struct(F.col("winner_name").alias("player"), F.lit(1).alias("won")),
+        F.struct(F.col("loser_name").alias("player"), F.lit(0).alias("won")))
+    rows = on_modelled_surface(labelled).select("surface", F.inline(sides))
+    return rows.groupBy("player", "surface").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("won") == 1).alias("wins"),
+        F.count_if(F.col("won") == 0).alias("losses"))
+
+
 def player_roster(labelled: DataFrame) -> DataFrame:
     """Every distinct lower-cased player name of named matches, with its sorted position.
 
