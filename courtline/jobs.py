@@ -335,13 +335,13 @@ def predicted_winner(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_from_saved_full(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's latest match scored with its current default-profile models."""
-    return predict.predict_from_saved_full(features(spark, folder, "full"),
+    return predict.predict_from_saved_full(read_matches(spark, folder),
                                            read_saved_models(spark, folder))
 
 
 def predict_from_saved_fast(spark: SparkSession, folder: str) -> DataFrame:
     """Each group's latest surface match scored with its current fast-profile model."""
-    return predict.predict_from_saved_fast(features(spark, folder, "fast"),
+    return predict.predict_from_saved_fast(read_matches(spark, folder),
                                            read_saved_models(spark, folder))
 
 
@@ -372,14 +372,13 @@ def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Why each request and surface can or cannot be answered from history and stored models."""
-    return predict.request_status(read_requests(spark, folder), features(spark, folder, "full"),
+    return predict.request_status(read_requests(spark, folder), read_matches(spark, folder),
                                   read_saved_models(spark, folder))
 
 
 def answer_requests_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered on three surfaces from stored default-profile models."""
-    return predict.answer_requests_saved(read_requests(spark, folder),
-                                         features(spark, folder, "full"),
+    return predict.answer_requests_saved(read_requests(spark, folder), read_matches(spark, folder),
                                          read_saved_models(spark, folder))
 
 
@@ -513,7 +512,7 @@ def stream_request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered as they stream in, from stored models and the current matches."""
     reqs = read_requests(spark, folder)
     return feed.stream_request_status(
-        spark, table_path(folder, "matchup_requests"), reqs.schema, features(spark, folder, "full"),
+        spark, table_path(folder, "matchup_requests"), reqs.schema, read_matches(spark, folder),
         read_saved_models(spark, folder), scratch_path(spark, "request-stream")).select(
         "request_id", "surface", "player_1", "player_2", "status", "scored_match_id", "model_id",
         "prob_1", "prob_2")

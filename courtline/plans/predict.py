@@ -27,7 +27,8 @@ from courtline.config import MODEL_SCHEMA, SURFACES
 from courtline.functions.names import display_name, percent_text
 from courtline.operators import history, records, requests, scoring, training
 from courtline.operators.pairs import valid_pair
-from courtline.plans.features import FEATURE_COLUMNS, modelled, training_rows
+from courtline.operators.pairs import canonical_pair
+from courtline.plans.features import FEATURE_COLUMNS, match_features, modelled, training_rows
 from courtline.sources import model_store
 
 PAIR = ["player_1", "player_2"]
@@ -110,16 +111,24 @@ def predicted_winner(scored: DataFrame) -> DataFrame:
     return scored.select("match_id", "profile", *PAIR, favourite().alias("predicted_winner"))
 
 
-def predict_from_saved_full(features: DataFrame, models: DataFrame) -> DataFrame:
+def modelled_groups(labelled: DataFrame) -> DataFrame:
+    """Distinct (pair, lower-cased surface) of cleaned rows on a modelled surface."""
+    return (labelled.select(*PAIR, F.lower("surface").alias("surface"))
+            .where(F.col("surface").isin(*SURFACES)).distinct())
+
+
+def predict_from_saved_full(matches: DataFrame, models: DataFrame) -> DataFrame:
     """Score every pair's latest match with each current default-profile model of the pair.
 
     One row per current model whose pair has a cleaned row on the model's
-    surface. The scored row is the pair's latest match on any surface.
+    surface. The scored row is the pair's latest match on any surface. The
+    running history is built only for pairs that have such a model (the
+    restriction runs before the history shuffle).
     """
-    current = current_of_profile(models, "full")
-    groups = modelled(features).select(*GROUP).distinct()
-    live = current.join(groups, GROUP, "left_semi")
-    latest = latest_pair_rows(features)
+    live = current_of_profile(models, "full").join(
+        modelled_groups(canonical_pair(matches)), GROUP, "left_semi")
+    feats = match_features(matches, "full", only_pairs=live.select(*PAIR))
+    latest = latest_pair_rows(feats)
     scored = scoring.score(
         latest.withColumnRenamed("surface", "scored_surface"),
         live.select(*GROUP, "model_id", "model_kind", "base_prob", "_trees"), PAIR)
@@ -127,11 +136,15 @@ def predict_from_saved_full(features: DataFrame, models: DataFrame) -> DataFrame
                          "prob_1", "prob_2")
 
 
-def predict_from_saved_fast(features: DataFrame, models: DataFrame) -> DataFrame:
-    """Score each group's latest match on its surface with the current fast-profile model."""
+def predict_from_saved_fast(matches: DataFrame, models: DataFrame) -> DataFrame:
+    """Score each group's latest match on its surface with the current fast-profile model.
+
+    Features are built only for pairs with a current fast-profile model.
+    """
     current = current_of_profile(models, "fast")
-    recs = group_records(features)
-    latest = latest_group_rows(features)
+    feats = match_features(matches, "fast", only_pairs=current.select(*PAIR))
+    recs = group_records(feats)
+    latest = latest_group_rows(feats)
     live = current.select(*GROUP, "model_id", "model_kind", "base_prob", "_trees")
     scored = scoring.score(latest, live, GROUP).join(recs, GROUP)
     return scored.select(
@@ -272,12 +285,16 @@ def predict_fast(features: DataFrame, only_groups: DataFrame | None = None) -> D
 
 # ---------------------------------------------------------------- requests
 
-def request_frame(requests_df: DataFrame, features: DataFrame,
+def request_frame(requests_df: DataFrame, rows: DataFrame,
                   models: DataFrame | None = None) -> DataFrame:
-    """Requests expanded per surface with their status (see :func:`requests.request_status`)."""
+    """Requests expanded per surface with their status (see :func:`requests.request_status`).
+
+    ``rows`` are cleaned match rows with ``player_1``, ``player_2`` and
+    ``surface`` (labelled matches or feature rows); no history is needed.
+    """
     expanded = requests.expand_requests(requests_df)
-    pairs = features.select(*PAIR).distinct()
-    groups = modelled(features).select(*GROUP).distinct()
+    pairs = rows.select(*PAIR).distinct()
+    groups = modelled_groups(rows)
     mods = None
     if models is not None:
         mods = models.where(F.col("profile") == "full").select(*GROUP).distinct()
@@ -313,12 +330,12 @@ def predict_fast_requests(requests_df: DataFrame, features: DataFrame) -> DataFr
     return out.select("request_id", *PAIR, "surface", "status", *cols)
 
 
-def request_status(requests_df: DataFrame, features: DataFrame, models: DataFrame) -> DataFrame:
-    return request_frame(requests_df, features, models).select(
+def request_status(requests_df: DataFrame, matches: DataFrame, models: DataFrame) -> DataFrame:
+    return request_frame(requests_df, canonical_pair(matches), models).select(
         "request_id", "surface", *PAIR, "status")
 
 
-def saved_answers(features: DataFrame, models: DataFrame) -> dict[str, DataFrame]:
+def saved_answers(matches: DataFrame, models: DataFrame) -> dict[str, DataFrame]:
     """Static lookups to answer any request from stored default-profile models.
 
     ``pairs`` and ``groups`` say which pairs and surfaces have history,
@@ -327,16 +344,11 @@ def saved_answers(features: DataFrame, models: DataFrame) -> dict[str, DataFrame
     Each is one row per key, so its size follows the number of pairs, not of
     requests.
     """
-    pairs = features.select(*PAIR).distinct()
-    groups = modelled(features).select(*GROUP).distinct()
+    labelled = canonical_pair(matches)
     model_keys = models.where(F.col("profile") == "full").select(*GROUP).distinct()
-    current = current_of_profile(models, "full").join(groups, GROUP, "left_semi")
-    latest = latest_pair_rows(features.join(current.select(*PAIR).distinct(), PAIR, "left_semi"))
-    scored = scoring.score(latest.withColumnRenamed("surface", "scored_surface"),
-                           current.select(*GROUP, "model_id", "model_kind", "base_prob", "_trees"),
-                           PAIR).withColumnRenamed("match_id", "scored_match_id")
-    return {"pairs": pairs, "groups": groups, "modelled": model_keys,
-            "scored": scored.select(*GROUP, "scored_match_id", "model_id", "prob_1", "prob_2")}
+    return {"pairs": labelled.select(*PAIR).distinct(), "groups": modelled_groups(labelled),
+            "modelled": model_keys,
+            "scored": predict_from_saved_full(matches, models)}
 
 
 def answer_from_lookups(requests_df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
@@ -348,19 +360,21 @@ def answer_from_lookups(requests_df: DataFrame, lookups: dict[str, DataFrame]) -
                            ["scored_match_id", "model_id", "prob_1", "prob_2"])
 
 
-def answer_requests_saved(requests_df: DataFrame, features: DataFrame, models: DataFrame,
+def answer_requests_saved(requests_df: DataFrame, matches: DataFrame, models: DataFrame,
                           precomputed: dict[str, DataFrame] | None = None) -> DataFrame:
     """Answer requests from stored default-profile models, scoring each asked group once.
 
-    Without ``precomputed`` lookups only the groups some request asks about
-    are scored.
+    Statuses need only the cleaned pairs; the running history is built for
+    the asked pairs alone. With ``precomputed`` lookups (see
+    :func:`saved_answers`) requests are joined to ready answers instead.
     """
     if precomputed is not None:
         return answer_from_lookups(requests_df, precomputed)
-    status = request_frame(requests_df, features, models)
+    status = request_frame(requests_df, canonical_pair(matches), models)
     asked = asked_groups(status)
     current = current_of_profile(models, "full").join(asked, GROUP, "left_semi")
-    latest = latest_pair_rows(features.join(asked.select(*PAIR).distinct(), PAIR, "left_semi"))
+    feats = match_features(matches, "full", only_pairs=asked.select(*PAIR))
+    latest = latest_pair_rows(feats)
     scored = scoring.score(latest.withColumnRenamed("surface", "scored_surface"),
                            current.select(*GROUP, "model_id", "model_kind", "base_prob", "_trees"),
                            PAIR).withColumnRenamed("match_id", "scored_match_id")

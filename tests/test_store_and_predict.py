@@ -53,10 +53,10 @@ def test_request_answers_ignore_name_order(spark, small):
     reqs = jobs.read_requests(spark, small)
     swapped = reqs.select("request_id", "requested_at", F.col("name_b").alias("name_a"),
                           F.col("name_a").alias("name_b"))
-    feats = jobs.features(spark, small, "full")
+    matches = jobs.read_matches(spark, small)
     models = jobs.read_saved_models(spark, small)
-    a = predict.answer_requests_saved(reqs, feats, models).collect()
-    b = predict.answer_requests_saved(swapped, feats, models).collect()
+    a = predict.answer_requests_saved(reqs, matches, models).collect()
+    b = predict.answer_requests_saved(swapped, matches, models).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
 
 
