@@ -71,3 +71,13 @@ def test_fast_predictions_name_the_favourite(spark, small):
                     .otherwise(F.col("player_2")) != F.col("predicted_winner"))
     assert bad.count() == 0
     assert out.where("meetings <> wins_1 + wins_2").count() == 0
+
+
+def test_fingerprints_see_a_moved_null(spark):
+    from courtline.plans.merge import changed_groups
+    schema = "match_id long, player_1 string, player_2 string, surface string, features array<double>, label int"
+    old = spark.createDataFrame([(1, "a", "b", "clay", [None, 1.0], 1)], schema)
+    new = spark.createDataFrame([(1, "a", "b", "clay", [1.0, None], 1)], schema)
+    same = spark.createDataFrame([(1, "a", "b", "clay", [None, 1.0], 1)], schema)
+    assert changed_groups(old, new).count() == 1
+    assert changed_groups(old, same).count() == 0
