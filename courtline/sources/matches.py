@@ -82,3 +82,18 @@ def ingest_matches(spark: SparkSession, source: str, dest: str | None = None) ->
         return typed
     typed.write.mode("errorifexists").parquet(dest)
     return spark.read.parquet(dest)
+
+
+def scan_sqlite_matches(spark: SparkSession, path: str, table: str = "matches",
+                        partitions: int = 8) -> DataFrame:
+    """Read a match table from a SQLite file in parallel rowid ranges, as :func:`scan_matches` does.
+
+    The table is read with the declared match schema (its rowid stands in
+    for a missing ``match_id``); the file must be on a path every executor
+    can read.
+    """
+    from courtline.sources.sqlite import read_sqlite_table
+
+    df = read_sqlite_table(spark, path, table, MATCH_SCHEMA, partitions)
+    check_columns(df.schema, REQUIRED_MATCH_COLUMNS)
+    return nan_to_null(df)
