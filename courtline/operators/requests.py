@@ -62,8 +62,3 @@ def request_status(expanded: DataFrame, pairs: DataFrame, groups: DataFrame,
         status = status.when(F.col("_has_model").isNull(), "no_model")
     return out.withColumn("status", status.otherwise("ok")).drop(
         "_has_pair", "_has_group", "_has_model")
-
-
-def answerable_groups(expanded: DataFrame) -> DataFrame:
-    """Distinct valid (pair, surface) groups asked about."""
-    return expanded.where("valid").select("player_1", "player_2", "surface").distinct()

@@ -7,7 +7,7 @@ import pandas as pd
 
 from compare import diff, rows_of_spark
 from courtline.config import MATCH_SCHEMA
-from courtline.sources.matches import nan_to_null
+from courtline.sources.matches import nan_to_null, scan_sqlite_matches
 from courtline.sources.sqlite import read_sqlite_table
 
 
@@ -23,6 +23,7 @@ def test_parallel_read_equals_parquet(spark, small, scratch):
     write_sqlite(pd.read_parquet(parquet), db, "matches")
     got = read_sqlite_table(spark, db, "matches", MATCH_SCHEMA, partitions=4)
     assert got.rdd.getNumPartitions() == 4
+    assert not diff(rows_of_spark(scan_sqlite_matches(spark, db)), rows_of_spark(got))
     want = nan_to_null(spark.read.parquet(parquet))
     assert not diff(rows_of_spark(got), rows_of_spark(want))
 
