@@ -1,6 +1,6 @@
 """Names, types and defaults shared by every job.
 
-The values in this module define the data contract of the head-to-head
+The values in this module define the data layout of the head-to-head
 pipeline: the columns a match table must carry, the sixteen model features
 in the order models index them, the modelled surfaces and the boosting
 parameters.

@@ -1,4 +1,4 @@
-"""A slow, obviously-correct boosting reference used only by the tests.
+"""A slow, obviously-correct boosting implementation used only by the tests.
 
 It fits one group at a time with plain loops over nodes, features and
 thresholds, following the same rules as the vectorised trainer.

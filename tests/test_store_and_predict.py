@@ -11,6 +11,7 @@ from courtline.sources import model_store
 
 
 def model_row(mid, p1, surface, when, base=0.5):
+    # A made-up stored model version for the store tests.
     return (mid, p1, "zz", surface, "full", "constant", ["rank_1"], 3, 1.0, base, [],
             dt.datetime(2024, 1, when))
 
@@ -76,6 +77,7 @@ def test_fast_predictions_name_the_favourite(spark, small):
 def test_fingerprints_see_a_moved_null(spark):
     from courtline.plans.merge import changed_groups
     schema = "match_id long, player_1 string, player_2 string, surface string, features array<double>, label int"
+    # Made-up training rows: the same match before and after a NULL moves within its features.
     old = spark.createDataFrame([(1, "a", "b", "clay", [None, 1.0], 1)], schema)
     new = spark.createDataFrame([(1, "a", "b", "clay", [1.0, None], 1)], schema)
     same = spark.createDataFrame([(1, "a", "b", "clay", [None, 1.0], 1)], schema)
