@@ -272,8 +272,8 @@ def head_to_head_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The surface record of every requested pair, with a status where there is none."""
     expanded = requests.expand_requests(read_requests(spark, folder))
     pair_index, groups = history_index(labelled_matches(spark, folder))
-    status = requests.request_status(expanded, pair_index, groups)
-    answered = status.join(groups, ["player_1", "player_2", "surface"], "left")
+    answered = requests.request_status(expanded, pair_index, groups,
+                                       carry=("meetings", "wins_1", "wins_2"))
     ok = F.col("status") == "ok"
     return answered.select(
         "request_id", "surface", "player_1", "player_2", "status",

@@ -38,21 +38,22 @@ def expand_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_status(expanded: DataFrame, pairs: DataFrame, groups: DataFrame,
-                   models: DataFrame | None = None) -> DataFrame:
+                   models: DataFrame | None = None, carry=()) -> DataFrame:
     """Add ``status``: the first reason a request and surface cannot be answered, else 'ok'.
 
     ``pairs`` holds the distinct pairs with any cleaned match, ``groups`` the
     distinct (pair, surface) with a match on that surface and ``models`` the
     distinct (pair, surface) with a stored model; each is joined on its key.
-    Without ``models`` the 'no_model' check is skipped.
+    Without ``models`` the 'no_model' check is skipped. ``carry`` names
+    columns of ``groups`` (one row per group) to bring along in the same join.
     """
     pair_keys = ["player_1", "player_2"]
     group_keys = [*pair_keys, "surface"]
     out = (expanded
            .join(pairs.select(*pair_keys).distinct().withColumn("_has_pair", F.lit(True)),
                  pair_keys, "left")
-           .join(groups.select(*group_keys).distinct().withColumn("_has_group", F.lit(True)),
-                 group_keys, "left"))
+           .join(groups.select(*group_keys, *carry).dropDuplicates(group_keys)
+                 .withColumn("_has_group", F.lit(True)), group_keys, "left"))
     status = (F.when(~F.col("valid"), "invalid_request")
               .when(F.col("_has_pair").isNull(), "no_pair_history")
               .when(F.col("_has_group").isNull(), "no_surface_history"))
