@@ -197,6 +197,11 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     return records.head_to_head(labelled_matches(spark, folder))
 
 
+def head_to_head_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair's meetings and wins per season, over all surfaces."""
+    return records.head_to_head_by_year(labelled_matches(spark, folder))
+
+
 def player_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's matches, wins and losses on clay, grass and hard."""
     return records.player_records(labelled_matches(spark, folder))

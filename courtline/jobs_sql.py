@@ -166,6 +166,11 @@ WHERE (player_1, player_2) IN (SELECT player_1, player_2 FROM rs WHERE player_1
 
 HEAD_TO_HEAD = _H2H + "\nSELECT player_1, player_2, surface, meetings, wins_1, wins_2 FROM g"
 
+HEAD_TO_HEAD_BY_YEAR = _CLEAN + """
+SELECT player_1, player_2, CAST(tourney_date // 10000 AS INTEGER) AS season, count(*) AS meetings,
+       count(*) FILTER (WHERE label = 1) AS wins_1, count(*) FILTER (WHERE label = 0) AS wins_2
+FROM c GROUP BY 1, 2, 3"""
+
 PLAYER_RECORDS = _CLEAN + """
 SELECT player, surface, count(*) AS matches, count(*) FILTER (WHERE won = 1) AS wins,
        count(*) FILTER (WHERE won = 0) AS losses

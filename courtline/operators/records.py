@@ -105,6 +105,17 @@ def constant_models(training: DataFrame) -> DataFrame:
     return full.unionByName(fast)
 
 
+def head_to_head_by_year(labelled: DataFrame) -> DataFrame:
+    """Every pair's record per season over all surfaces: how a rivalry evolves.
+
+    The season is the year of ``tourney_date`` (``yyyymmdd``); undated
+    matches form a NULL season. A partial aggregate on (pair, season).
+    """
+    season = (F.col("tourney_date") / 10000).cast("int").alias("season")
+    return record_counts(labelled.select("player_1", "player_2", season, "label"),
+                         ["player_1", "player_2", "season"])
+
+
 def player_records(labelled: DataFrame) -> DataFrame:
     """Each player's matches, wins and losses per modelled surface, over every opponent.
 

@@ -19,7 +19,8 @@ CASES = {
     "match_features_fast": jobs_sql.MATCH_FEATURES_FAST,
     "scoring_snapshot": jobs_sql.SCORING_SNAPSHOT, "filter_surface": jobs_sql.FILTER_SURFACE,
     "filter_pair": jobs_sql.FILTER_PAIR, "head_to_head": jobs_sql.HEAD_TO_HEAD,
-    "class_weight": jobs_sql.CLASS_WEIGHT, "player_records": jobs_sql.PLAYER_RECORDS, "model_key": jobs_sql.MODEL_KEY,
+    "class_weight": jobs_sql.CLASS_WEIGHT, "player_records": jobs_sql.PLAYER_RECORDS,
+    "head_to_head_by_year": jobs_sql.HEAD_TO_HEAD_BY_YEAR, "model_key": jobs_sql.MODEL_KEY,
     "top_rivalries": jobs_sql.TOP_RIVALRIES, "training_plan": jobs_sql.TRAINING_PLAN,
     "constant_models": jobs_sql.CONSTANT_MODELS, "expand_requests": jobs_sql.EXPAND_REQUESTS,
     "head_to_head_requests": jobs_sql.HEAD_TO_HEAD_REQUESTS,
