@@ -42,6 +42,12 @@ def labelled_matches(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.canonical_pair(read_matches(spark, folder))
 
 
+def surface_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair, lower-cased surface and label of every match: enough to size training groups, without history."""
+    return labelled_matches(spark, folder).withColumn("surface", F.lower("surface")).select(
+        "player_1", "player_2", "surface", "label")
+
+
 # ---------------------------------------------------------------- cleaning and pairs
 
 def drop_unnamed(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,23 +159,30 @@ def features(spark: SparkSession, folder: str, profile: str = "full") -> DataFra
     return feat.match_features(read_matches(spark, folder), profile)
 
 
+def write_features(spark: SparkSession, folder: str, profile: str) -> DataFrame:
+    """Write a profile's feature table to a new shared folder and read it from there."""
+    table = features(spark, folder, profile)
+    path = scratch_path(spark, f"features-{profile}")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def match_features_full(spark: SparkSession, folder: str) -> DataFrame:
-    """The default profile's feature table."""
-    return features(spark, folder, "full")
+    """The default profile's feature table, written and read back."""
+    return write_features(spark, folder, "full")
 
 
 def match_features_fast(spark: SparkSession, folder: str) -> DataFrame:
-    """The fast profile's feature table."""
-    return features(spark, folder, "fast")
+    """The fast profile's feature table, written and read back."""
+    return write_features(spark, folder, "fast")
 
 
 def filter_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of every pair that some request names (a semi-join on the pair)."""
     asked = requests.requested_pair(read_requests(spark, folder)).where(
         F.col("player_1").isNotNull()).select("player_1", "player_2")
-    # Filter before the running history would also change the counts, so the
-    # semi-join runs on the finished feature rows.
-    rows = features(spark, folder, "full").join(asked, ["player_1", "player_2"], "left_semi")
+    # History never crosses pairs, so the others are left out before it is built.
+    rows = feat.match_features(read_matches(spark, folder), "full", only_pairs=asked)
     return rows.select("match_id", "player_1", "player_2", "label", "prior_meetings")
 
 
@@ -225,13 +238,13 @@ def top_rivalries(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Size and kind of fit of every training group, per profile."""
-    rows = feat.training_rows(features(spark, folder, "full"))
+    rows = feat.training_rows(surface_results(spark, folder))
     return records.training_plan(rows)
 
 
 def constant_models(spark: SparkSession, folder: str) -> DataFrame:
     """Closed-form models of the groups that cannot split, for both profiles."""
-    rows = feat.training_rows(features(spark, folder, "full"))
+    rows = feat.training_rows(surface_results(spark, folder))
     return records.constant_models(rows)
 
 
@@ -372,7 +385,7 @@ def model_fit_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per profile and surface: groups with a current model, without one, and orphaned models."""
-    return predict.model_coverage(features(spark, folder, "full"), read_saved_models(spark, folder))
+    return predict.model_coverage(surface_results(spark, folder), read_saved_models(spark, folder))
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,7 +464,7 @@ def approx_top_rivalries(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_group_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated training-group sizes at the 50th to 99.9th percentiles, and the largest."""
-    rows = feat.training_rows(features(spark, folder, "full"))
+    rows = feat.training_rows(surface_results(spark, folder))
     return sketches.approx_group_size_quantiles(records.group_sizes(rows))
 
 

@@ -8,8 +8,8 @@ features. Two profiles exist:
 * ``fast`` fills a missing rank with 999, truncates ranks to INT and, by its
   prefix-swap orientation, gives both sides the winner's age.
 
-The plan is projections plus the running history (one shuffle by pair and
-date block, see :mod:`courtline.operators.history`); no Python runs.
+The plan is projections plus the running history (see
+:mod:`courtline.operators.history`); no Python runs.
 """
 
 from __future__ import annotations

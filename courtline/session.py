@@ -9,7 +9,6 @@ a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,54 +46,50 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local-mode helpers can list a folder."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, as Spark itself finds it, and the path in it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop file system."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    fs, target = _hadoop(spark, path)
+    return fs.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file and not a folder or a pattern."""
+    fs, target = _hadoop(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically enough for a commit flag."""
-    if is_local(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = p + ".tmp"
-        with open(tmp, "w") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
+    """Replace a small marker file in one step: readers see the old text or the new one."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(jpath, True)
+    fs, target = _hadoop(spark, path)
+    _, fresh = _hadoop(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(fresh, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(fresh), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+    """The text of a marker file, or None when there is none."""
+    fs, target = _hadoop(spark, path)
+    if not fs.exists(target):
         return None
-    if is_local(path):
-        with open(local_path(path)) as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def ship_task_code() -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from courtline import jobs
 from courtline.config import MODEL_SCHEMA
 from courtline.plans import predict
+from courtline.session import read_text, write_text
 from courtline.sources import model_store
 
 
@@ -83,3 +84,19 @@ def test_fingerprints_see_a_moved_null(spark):
     same = spark.createDataFrame([(1, "a", "b", "clay", [None, 1.0], 1)], schema)
     assert changed_groups(old, new).count() == 1
     assert changed_groups(old, same).count() == 0
+
+
+def test_marker_files_are_replaced_whole(spark, scratch):
+    for path in (f"{scratch}/_CURRENT", f"file://{scratch}/_OTHER"):
+        assert read_text(spark, path) is None
+        write_text(spark, path, "one")
+        write_text(spark, path, "zwei é")
+        assert read_text(spark, path) == "zwei é"
+
+
+def test_saves_through_a_url_keep_each_others_keys(spark, small, scratch):
+    store, models = f"file://{scratch}/store", model_store.read_models(spark, f"{small}/saved_models.parquet")
+    first, second = models.where("surface = 'clay'"), models.where("surface = 'hard'")
+    model_store.save_models(spark, first, store)
+    model_store.save_models(spark, second, store)
+    assert {r.surface for r in model_store.load_models(spark, store).select("surface").distinct().collect()} == {"clay", "hard"}

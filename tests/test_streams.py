@@ -73,3 +73,21 @@ def test_restart_mid_stream_and_late_older_rows(spark, small, scratch):
     assert not diff(rows_of_spark(got), want)
     merged = feed.stream_match_feed(spark, feed_dir, matches, root, files_per_batch=1)
     assert not diff(rows_of_spark(merged), rows_of_duck(duck(small), jobs_sql.MERGE_MATCH_FEED))
+
+
+def test_late_older_version_and_redone_batch_change_nothing(spark, small, scratch):
+    """An older row that arrives after a newer one is not passed on; a batch applied again gives the same rows."""
+    matches = jobs.read_raw(spark, small)
+    schema = feed.feed_schema(matches.schema)
+    row = spark.read.schema(schema).parquet(os.path.join(small, "match_feed.parquet")).limit(1).cache()
+    # Two made-up versions of one match, an hour apart.
+    newer = row.selectExpr("* except (surface)", "'Hard' as surface").select(*schema.fieldNames())
+    older = row.selectExpr("* except (surface, ingested_at)", "'Grass' as surface",
+                           "ingested_at - interval 1 hour as ingested_at").select(*schema.fieldNames())
+    overlay = feed.Overlay(spark, os.path.join(scratch, "state"), schema)
+    assert overlay.apply(newer, 0)[0].count() == 1
+    again, before = overlay.apply(newer, 0)  # stopped before the stream noted the batch
+    assert again.count() == 1 and before.count() == 0
+    assert overlay.apply(older, 1)[0].count() == 0
+    assert [r.surface for r in overlay.read().collect()] == ["Hard"]
+    assert overlay.apply(newer, 0) is None
