@@ -37,9 +37,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            if not runs:
+                out.append((doc_id, text.count("\n") + 1, 0, text))
+                continue
             lines = text.split("\n")
             change = np.zeros(len(lines) + 1, np.int64)
-            for run in runs or ():
+            for run in runs:
                 change[run["line"]] += 1
                 change[run["line"] + run["n"]] -= 1
             gone = np.cumsum(change[:-1]) > 0
@@ -70,7 +73,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "own"))
-    lines = lines.withColumn("own", F.regexp_replace("own", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
+    lines = lines.withColumn("own", F.btrim("own", F.lit(" \t\n\v\f\r")))
     lines = lines.select("doc_id", "row", "line", F.char_length("own").alias("chars"),
                          F.xxhash64("own").alias("a"), F.crc32("own").alias("b")).where("chars > 0")
     suffixes, later = _ranked(written(lines, "lines"), ["a", "b"], min_chars)
