@@ -20,8 +20,8 @@ from courtline.session import ship_task_code
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded words that a task keeps at most; then it starts over. About 100 MB.
-REMEMBERED = 400_000
+#: Encoded words that a task remembers, about 60 MB; beyond, it keeps those of the texts at hand.
+REMEMBERED = 250_000
 
 _SPREAD, _STEP = 0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15
 # Any white space or separator next to a space; such texts are split by the full pattern.
@@ -91,7 +91,9 @@ class BytePairs:
     """Encodes and decodes with one vocabulary."""
 
     def __init__(self, table: list[bytes]) -> None:
-        self.table = table
+        self.bytes = np.frombuffer(b"".join(table), np.uint8)
+        self.lengths = np.array([len(token) for token in table])
+        self.begins = np.cumsum(self.lengths) - self.lengths
         self.ranks = {token: rank for rank, token in enumerate(table) if token}
         self.known = list(self.ranks)
         self.places = PerfectHash(_hash_all(self.known))
@@ -151,14 +153,23 @@ class BytePairs:
             else:
                 own[1:] = [" " + word for word in own[1:]]
             cut.append(own)
+        own = set().union(*cut)
         if len(self.words) > REMEMBERED:
-            self.words.clear()
-        new = set().union(*cut).difference(self.words)
-        self._learn(list(new))
+            self.words = {word: self.words[word] for word in own.intersection(self.words)}
+        self._learn(list(own.difference(self.words)))
         return [b"".join(map(self.words.__getitem__, own)) for own in cut]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.table.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ids stand for: first those of every token, then the second ones of longer tokens, and so on."""
+        left, source = self.lengths[ids], self.begins[ids]
+        at = np.cumsum(left)
+        out = np.empty(at[-1] if len(at) else 0, np.uint8)
+        at -= left
+        while len(at):
+            out[at] = self.bytes[source]
+            more = left > 1
+            left, source, at = left[more] - 1, source[more] + 1, at[more] + 1
+        return out
 
 
 def _round_trip(batches: Iterator[pa.RecordBatch], table, decoded: bool) -> Iterator[pa.RecordBatch]:
@@ -172,7 +183,7 @@ def _round_trip(batches: Iterator[pa.RecordBatch], table, decoded: bool) -> Iter
         flat = np.frombuffer(b"".join(ids), np.int32)
         columns = [piece.column(0), pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(flat))]
         if decoded:
-            columns.append(pa.array([coder.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
+            columns.append(pa.array([coder.decode(flat[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][:len(columns)])
 
 
