@@ -10,8 +10,6 @@ import math
 
 import numpy as np
 
-TOL = 1e-6
-
 
 def _gain(gt, ht, gl, hl, lam, min_child):
     gr, hr = gt - gl, ht - hl
@@ -54,7 +52,7 @@ def fit_one(x, y, w, base_prob, rounds=100, eta=0.3, max_depth=6, lam=1.0, min_c
                             cg, ml = (gl_, True) if gl_ >= gr_ else (gr_, False)
                             if cg > best[0] or (cg == best[0] and best[1] is not None and (-f, -thr) > best[1][:2]):
                                 best = (cg, (-f, -thr, f, thr, ml))
-                if best[0] > TOL:
+                if best[0] > 0:
                     _, _, f, thr, ml = best[1]
                     v = x[idx, f]
                     go_left = np.where(np.isnan(v), ml, v < thr)
