@@ -250,7 +250,7 @@ def constant_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_name(spark: SparkSession, folder: str) -> DataFrame:
     """Display forms of every roster name and modelled surface."""
-    roster = records.player_roster(labelled_matches(spark, folder)).select(
+    roster = records.player_names(labelled_matches(spark, folder)).select(
         F.lit("player").alias("kind"), F.col("player").alias("value"))
     surfaces = spark.createDataFrame([("surface", s) for s in SURFACES], "kind string, value string")
     both = roster.unionByName(surfaces)
@@ -304,10 +304,6 @@ def read_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     return model_store.read_models(spark, table_path(folder, "saved_models"))
 
 
-def both_profiles(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {"full": features(spark, folder, "full"), "fast": features(spark, folder, "fast")}
-
-
 def load_models(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every stored model, with its feature and tree counts."""
     current = model_store.current_models(read_saved_models(spark, folder))
@@ -329,26 +325,26 @@ def save_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature row scored with the current stored model of its group, per profile."""
-    scored = predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder))
+    scored = predict.predict_proba(read_matches(spark, folder), read_saved_models(spark, folder))
     return scored.select("match_id", "profile", "model_id", "prob_1", "prob_2")
 
 
 def predict_label(spark: SparkSession, folder: str) -> DataFrame:
     """The 0/1 class the stored model predicts for every feature row."""
     return predict.predict_label(
-        predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder)))
+        predict.predict_proba(read_matches(spark, folder), read_saved_models(spark, folder)))
 
 
 def win_percentages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored-model win percentages of both sides for every feature row."""
     return predict.win_percentages(
-        predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder)))
+        predict.predict_proba(read_matches(spark, folder), read_saved_models(spark, folder)))
 
 
 def predicted_winner(spark: SparkSession, folder: str) -> DataFrame:
     """The player a stored model favours for every feature row."""
     return predict.predicted_winner(
-        predict.predict_proba(both_profiles(spark, folder), read_saved_models(spark, folder)))
+        predict.predict_proba(read_matches(spark, folder), read_saved_models(spark, folder)))
 
 
 def predict_from_saved_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +376,7 @@ def verdict_from_saved(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_fit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Log loss of every current stored model on its group's present rows."""
-    return predict.model_fit_report(both_profiles(spark, folder), read_saved_models(spark, folder))
+    return predict.model_fit_report(read_matches(spark, folder), read_saved_models(spark, folder))
 
 
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,15 +430,13 @@ def predict_fast(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_full_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered with the default profile, training only the groups asked about."""
-    feats = materialised_features(spark, folder, "full")
-    return predict.predict_full_requests(spark, read_requests(spark, folder), feats,
+    return predict.predict_full_requests(spark, read_requests(spark, folder), read_matches(spark, folder),
                                          scratch_path(spark, "model-store"))
 
 
 def predict_fast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered with the fast profile, training only the groups asked about."""
-    feats = materialised_features(spark, folder, "fast")
-    return predict.predict_fast_requests(read_requests(spark, folder), feats)
+    return predict.predict_fast_requests(read_requests(spark, folder), read_matches(spark, folder))
 
 
 # ---------------------------------------------------------------- estimates

@@ -133,16 +133,18 @@ def player_records(labelled: DataFrame) -> DataFrame:
         F.count_if(F.col("won") == 0).alias("losses"))
 
 
+def player_names(labelled: DataFrame) -> DataFrame:
+    """Every distinct lower-cased player name of named matches, from one scan of both sides."""
+    return labelled.select(F.explode(F.array("winner_name", "loser_name")).alias("player")).distinct()
+
+
 def player_roster(labelled: DataFrame) -> DataFrame:
     """Every distinct lower-cased player name of named matches, with its sorted position.
 
-    Names from both sides come from one scan (``explode``). The distinct set
-    is aggregated in parallel; positions come from a range-partitioned sort
-    plus per-partition offsets, so no single task sorts the whole roster.
+    Positions come from a range-partitioned sort plus per-partition offsets,
+    so no single task sorts the whole roster.
     """
-    names = labelled.select(F.explode(F.array("winner_name", "loser_name")).alias("player"))
-    distinct = names.distinct()
-    return dense_positions(distinct, "player")
+    return dense_positions(player_names(labelled), "player")
 
 
 def dense_positions(df: DataFrame, col: str) -> DataFrame:

@@ -34,28 +34,43 @@ def canonical_trees(feature_cols: Column, trees: Column) -> Column:
     return F.transform(trees, lambda t: F.transform(t, node))
 
 
+def tree_depth(tree: Column) -> Column:
+    """Steps from the root to the deepest leaf.
+
+    Goes down level by level; a tree of n nodes has at most ``(n - 1) / 2``
+    levels below its root.
+    """
+    def below(state, _):
+        inner = F.filter(state["level"], lambda i: F.get(tree, i)["feature"] != -1)
+        level = F.flatten(F.transform(inner, lambda i: F.array(F.get(tree, i)["left"], F.get(tree, i)["right"])))
+        return F.struct(level.alias("level"), (state["depth"] + (F.size(level) > 0).cast("int")).alias("depth"))
+
+    levels = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor((F.size(tree) - 1) / 2).cast("int")))
+    start = F.struct(F.array(F.lit(0)).alias("level"), F.lit(0).alias("depth"))
+    return F.aggregate(levels, start, below, lambda state: state["depth"])
+
+
 def prepare_models(models: DataFrame) -> DataFrame:
-    """Add ``_trees``: the model's trees re-indexed to the canonical feature order."""
-    return models.withColumn("_trees", canonical_trees(F.col("feature_cols"), F.col("trees")))
+    """Add ``_trees``: each tree's depth and its nodes, re-indexed to the canonical feature order."""
+    return models.withColumn("_trees", F.transform(
+        canonical_trees(F.col("feature_cols"), F.col("trees")),
+        lambda t: F.struct(tree_depth(t).alias("depth"), t.alias("nodes"))))
 
 
 def _leaf_value(tree: Column, feats: Column) -> Column:
-    """Value of the leaf a row reaches in one tree.
-
-    A path of L steps needs at least 2L + 1 nodes, so ``(size - 1) / 2`` steps
-    always reach a leaf; a leaf maps to itself, so extra steps are harmless.
-    """
-    steps = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor((F.size(tree) - 1) / 2).cast("int")))
+    """Value of the leaf a row reaches in one tree; a leaf maps to itself, so extra steps are harmless."""
+    nodes = tree["nodes"]
+    steps = F.sequence(F.lit(1), F.greatest(F.lit(1), tree["depth"]))
 
     def step(node, _):
-        nd = F.get(tree, node)
+        nd = F.get(nodes, node)
         v = F.get(feats, nd["feature"])
         nxt = F.when(v.isNull(), F.when(nd["missing_left"], nd["left"]).otherwise(nd["right"])) \
                .otherwise(F.when(v < nd["threshold"], nd["left"]).otherwise(nd["right"]))
         return F.when(nd["feature"] == -1, node).otherwise(nxt)
 
     leaf = F.aggregate(steps, F.lit(0), step)
-    return F.get(tree, leaf)["value"]
+    return F.get(nodes, leaf)["value"]
 
 
 def margin_sum(trees: Column, feats: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.config import SURFACES
-from courtline.session import ship_task_code
+from courtline.session import cut_lineage, ship_task_code
 
 # Requested relative standard error of the HyperLogLog++ distinct counts. Spark rounds it to
 # 2**15 registers, an actual error of about 0.6%, so a 2% tolerance is over three sigma.
@@ -79,9 +79,10 @@ def approx_top_rivalries(labelled: DataFrame, k: int = HEAVY_COUNTERS,
     the rows is always reported and none under 0.5% ever is.
     """
     ship_task_code()
-    summaries = labelled.select("player_1", "player_2").mapInPandas(
+    # Written once: the sums per pair and the row count both come from these few rows.
+    summaries = cut_lineage(labelled.select("player_1", "player_2").mapInPandas(
         lambda it: _misra_gries(it, k),
-        "player_1 string, player_2 string, est double, rows long")
+        "player_1 string, player_2 string, est double, rows long"))
     per_task = summaries.where(F.col("player_1").isNotNull()).groupBy("player_1", "player_2").agg(
         F.sum("est").alias("est_meetings"))
     total = summaries.groupBy().agg(F.sum("rows").alias("n"))

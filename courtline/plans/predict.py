@@ -28,7 +28,9 @@ from courtline.functions.names import display_name, percent_text
 from courtline.operators import history, records, requests, scoring, training
 from courtline.operators.pairs import valid_pair
 from courtline.operators.pairs import canonical_pair
-from courtline.plans.features import FEATURE_COLUMNS, match_features, modelled, training_rows
+from courtline.plans.features import (FEATURE_COLUMNS, features_of_profiles, match_features, modelled,
+                                      training_rows)
+from courtline.session import cut_lineage
 from courtline.sources import model_store
 
 PAIR = ["player_1", "player_2"]
@@ -77,19 +79,21 @@ def group_records(features: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring from the store
 
-def predict_proba(features_by_profile: dict[str, DataFrame], models: DataFrame) -> DataFrame:
+def score_with_stored(matches: DataFrame, models: DataFrame) -> DataFrame:
+    """Every match of a group with a current stored model, scored by it, for each profile.
+
+    Features are built only for pairs that have a model.
+    """
+    current = scoring.prepare_models(model_store.current_models(models))
+    feats = features_of_profiles(matches, only_pairs=current.select(*PAIR))
+    return scoring.score(feats, current.select(*GROUP, "profile", "model_id", "model_kind", "base_prob",
+                                               "n_rows", "_trees"), [*GROUP, "profile"])
+
+
+def predict_proba(matches: DataFrame, models: DataFrame) -> DataFrame:
     """Score every feature row with the current stored model of its group and profile."""
-    parts = []
-    for profile, feats in features_by_profile.items():
-        current = current_of_profile(models, profile)
-        scored = scoring.score(feats, current.select(*GROUP, "model_id", "model_kind", "base_prob",
-                                                     "_trees"), GROUP)
-        parts.append(scored.select("match_id", F.lit(profile).alias("profile"), "model_id",
-                                   *PAIR, "label", "prob_1", "prob_2"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return score_with_stored(matches, models).select(
+        "match_id", "profile", "model_id", *PAIR, "label", "prob_1", "prob_2")
 
 
 def predict_label(scored: DataFrame) -> DataFrame:
@@ -180,22 +184,13 @@ def verdict(predictions: DataFrame) -> DataFrame:
         percent_text("pct_1").alias("pct_1_text"), percent_text("pct_2").alias("pct_2_text"))
 
 
-def model_fit_report(features_by_profile: dict[str, DataFrame], models: DataFrame) -> DataFrame:
+def model_fit_report(matches: DataFrame, models: DataFrame) -> DataFrame:
     """Log loss of each current stored model over its group's present rows, and its stored size."""
-    parts = []
-    for profile, feats in features_by_profile.items():
-        current = current_of_profile(models, profile)
-        scored = scoring.score(feats, current.select(*GROUP, "model_id", "model_kind", "base_prob",
-                                                     "n_rows", "_trees"), GROUP)
-        p = F.least(F.greatest(F.col("prob_1"), F.lit(1e-15)), F.lit(1 - 1e-15))
-        loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-        parts.append(scored.groupBy(*GROUP, "model_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.first("n_rows").alias("stored_rows"),
-            F.avg(loss).alias("log_loss")).withColumn("profile", F.lit(profile)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*GROUP, "profile", "model_id", "rows", "stored_rows", "log_loss")
+    p = F.least(F.greatest(F.col("prob_1"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
+    return score_with_stored(matches, models).groupBy(*GROUP, "profile", "model_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("n_rows").alias("stored_rows"),
+        F.avg(loss).alias("log_loss"))
 
 
 def model_coverage(features: DataFrame, models: DataFrame) -> DataFrame:
@@ -313,20 +308,27 @@ def asked_groups(status: DataFrame) -> DataFrame:
     return status.where(F.col("status") == "ok").select(*GROUP).distinct()
 
 
-def predict_full_requests(spark: SparkSession, requests_df: DataFrame, features: DataFrame,
+def asked_features(status: DataFrame, matches: DataFrame, profile: str) -> tuple[DataFrame, DataFrame]:
+    """The groups asked about, and the feature rows of their pairs, written once for several readers."""
+    asked = cut_lineage(asked_groups(status))
+    return asked, cut_lineage(match_features(matches, profile, only_pairs=asked))
+
+
+def predict_full_requests(spark: SparkSession, requests_df: DataFrame, matches: DataFrame,
                           store: str) -> DataFrame:
-    status = request_frame(requests_df, features)
-    answers = predict_full(spark, features, store, asked_groups(status))
+    status = request_frame(requests_df, canonical_pair(matches))
+    asked, features = asked_features(status, matches, "full")
+    answers = predict_full(spark, features, store, asked)
     out = answer_requests(status, answers, ["scored_match_id", "prob_1", "prob_2"])
     return out.select("request_id", *PAIR, "surface", "status", "scored_match_id", "prob_1", "prob_2")
 
 
-def predict_fast_requests(requests_df: DataFrame, features: DataFrame) -> DataFrame:
-    status = request_frame(requests_df, features)
+def predict_fast_requests(requests_df: DataFrame, matches: DataFrame) -> DataFrame:
+    status = request_frame(requests_df, canonical_pair(matches))
+    asked, features = asked_features(status, matches, "fast")
     cols = ["scored_match_id", "meetings", "wins_1", "wins_2", "prob_1", "prob_2", "pct_1",
             "pct_2", "predicted_winner"]
-    answers = predict_fast(features, asked_groups(status))
-    out = answer_requests(status, answers, cols)
+    out = answer_requests(status, predict_fast(features, asked), cols)
     return out.select("request_id", *PAIR, "surface", "status", *cols)
 
 
