@@ -91,3 +91,17 @@ def test_late_older_version_and_redone_batch_change_nothing(spark, small, scratc
     assert overlay.apply(older, 1)[0].count() == 0
     assert [r.surface for r in overlay.read().collect()] == ["Hard"]
     assert overlay.apply(newer, 0) is None
+
+
+def test_a_batch_repeated_after_a_stop_counts_once(spark, small, scratch):
+    """The stream stops after the records are written and before it notes the batch as done."""
+    feed_dir, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    split_feed(small, feed_dir, parts=2)
+    matches = jobs.read_raw(spark, small)
+    feed.stream_head_to_head(spark, feed_dir, matches, root, files_per_batch=1)
+    done = os.path.join(root, "checkpoint", "commits")
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(done, name))
+    got = feed.stream_head_to_head(spark, feed_dir, matches, root, files_per_batch=1)
+    assert os.path.exists(os.path.join(done, "1"))
+    assert not diff(rows_of_spark(got), rows_of_duck(duck(small), jobs_sql.STREAM_HEAD_TO_HEAD))
