@@ -17,7 +17,7 @@ from courtline.config import PATTERN_COLUMNS, SURFACES
 from courtline.functions import names as fn
 from courtline.operators import history, pairs, quality, records, requests, sketches
 from courtline.plans import features as feat
-from courtline.plans import merge, predict
+from courtline.plans import curate, forecasts, merge, predict
 from courtline.session import cut_lineage, scratch_path
 from courtline.sources import model_store
 from courtline.sources.matches import ingest_matches as ingest
@@ -268,6 +268,47 @@ def ingest_matches(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(spark, table_path(folder, "matches"), scratch_path(spark, "matches"))
 
 
+def curate_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches with one spelling per player and each match once; unusable rows are written beside them."""
+    return curate.write_curated(spark, read_matches(spark, folder), scratch_path(spark, "curated"))
+
+
+# ---------------------------------------------------------------- forecasts
+
+def pre_match_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen features from what was known before each match, written and read back."""
+    table = forecasts.pre_match_features(read_matches(spark, folder))
+    path = scratch_path(spark, "features-before")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def forecast_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every match forecast by its surface's model of all earlier matches."""
+    return forecasts.forecast_all_pairs(spark, pre_match_features(spark, folder), scratch_path(spark, "forecasts"))
+
+
+def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """One rating per player from all results at once."""
+    return forecasts.player_ratings(read_matches(spark, folder))
+
+
+def answer_any_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request answered from overall ratings, also where the players never met."""
+    return forecasts.answer_any_request(read_requests(spark, folder), read_matches(spark, folder))
+
+
+def score_new_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What the stored model then in force said about each new result of the feed."""
+    return forecasts.score_new_results(read_matches(spark, folder), read_feed(spark, folder),
+                                       read_saved_models(spark, folder))
+
+
+def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """How both profiles, trained on the matches before 2020, would have forecast the later ones."""
+    return forecasts.backtest_forecasts(spark, read_matches(spark, folder), scratch_path(spark, "backtest"))
+
+
 # ---------------------------------------------------------------- requests
 
 def expand_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,6 +354,11 @@ def load_models(spark: SparkSession, folder: str) -> DataFrame:
         F.size("trees").alias("n_trees"))
 
 
+def store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved model version in the order of saving, with the time it was replaced."""
+    return model_store.version_history(read_saved_models(spark, folder))
+
+
 def save_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved version upserted into a fresh snapshot store, read back with model keys."""
     store = scratch_path(spark, "model-store")
@@ -484,6 +530,11 @@ def merge_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_feed_summary(read_raw(spark, folder), read_feed(spark, folder))
 
 
+def feed_touched_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs whose matches a feed merge adds, changes or takes away."""
+    return merge.feed_touched_pairs(read_raw(spark, folder), read_feed(spark, folder))
+
+
 def incremental_retrain(spark: SparkSession, folder: str) -> DataFrame:
     """Default-profile models retrained for the groups the feed changed, upserted into a store."""
     out = merge.incremental_retrain(spark, read_raw(spark, folder), read_feed(spark, folder),

@@ -313,3 +313,62 @@ _MERGED = """(SELECT * EXCLUDE (ingested_at) FROM match_feed
 STREAM_HEAD_TO_HEAD = HEAD_TO_HEAD.replace("FROM matches WHERE", f"FROM {_MERGED} WHERE", 1)
 
 STREAM_MATCH_FEATURES = MATCH_FEATURES_FULL.replace("FROM matches WHERE", f"FROM {_MERGED} WHERE", 1)
+
+# Names and surfaces in one spelling, NaN as NULL, and why a row cannot count for a pair.
+_CURATED = r"""
+WITH k AS (
+  SELECT * REPLACE (
+    lower(trim(regexp_replace(winner_name, '[\x09-\x0D\x{85}\p{Z}]+', ' ', 'g'))) AS winner_name,
+    lower(trim(regexp_replace(loser_name, '[\x09-\x0D\x{85}\p{Z}]+', ' ', 'g'))) AS loser_name,
+    lower(trim(regexp_replace(surface, '[\x09-\x0D\x{85}\p{Z}]+', ' ', 'g'))) AS surface)
+  FROM (SELECT match_id, tourney_id, tourney_name, surface, draw_size, tourney_level, tourney_date, match_num, winner_id,
+          winner_seed, winner_entry, winner_name, winner_hand, nullif(winner_ht, 'NaN') AS winner_ht, winner_ioc,
+          nullif(winner_age, 'NaN') AS winner_age, loser_id, loser_seed, loser_entry, loser_name, loser_hand,
+          nullif(loser_ht, 'NaN') AS loser_ht, loser_ioc, nullif(loser_age, 'NaN') AS loser_age, score, best_of, round,
+          nullif(COLUMNS('^(minutes|[wl]_.*|(winner|loser)_rank.*)$'), 'NaN')
+        FROM matches)
+)"""
+
+CURATE_MATCHES = _CURATED + """
+SELECT min(match_id) AS match_id, * EXCLUDE (match_id), count(*) AS copies FROM k
+WHERE winner_name <> '' AND loser_name <> '' AND winner_name <> loser_name
+GROUP BY ALL"""
+
+STORE_HISTORY = """
+SELECT model_id, player_1, player_2, surface, profile, model_kind, n_rows, trained_at,
+       CAST(row_number() OVER v AS INTEGER) AS save_rank, lead(trained_at) OVER v AS replaced_at,
+       lead(model_id) OVER v IS NULL AS is_current
+FROM saved_models
+WINDOW v AS (PARTITION BY player_1, player_2, surface, profile ORDER BY trained_at, model_id)"""
+
+# Matches before and after the merge by pair; versions that differ between them.
+FEED_TOUCHED_PAIRS = _FEED_WINNERS + """
+, old AS (SELECT * FROM matches WHERE match_id IN (SELECT match_id FROM fw) EXCEPT SELECT * FROM fw)
+, new AS (SELECT * FROM fw EXCEPT SELECT * FROM matches)
+, merged AS (SELECT * FROM fw UNION ALL SELECT * FROM matches WHERE match_id NOT IN (SELECT match_id FROM fw))
+, every AS (
+  SELECT winner_name, loser_name, 1 AS n, 0 AS r, 0 AS a FROM new
+  UNION ALL SELECT winner_name, loser_name, 0, 1, 0 FROM old
+  UNION ALL SELECT winner_name, loser_name, 0, 0, 1 FROM merged)
+SELECT least(lower(winner_name), lower(loser_name)) AS player_1, greatest(lower(winner_name), lower(loser_name)) AS player_2,
+       CAST(sum(n) AS BIGINT) AS new_versions, CAST(sum(r) AS BIGINT) AS replaced_versions, CAST(sum(a) AS BIGINT) AS rows_after
+FROM every WHERE winner_name <> '' AND loser_name <> '' AND lower(winner_name) <> lower(loser_name)
+GROUP BY 1, 2 HAVING sum(n) + sum(r) > 0"""
+
+# Every earlier match is looked up for every match, by pair and by player.
+PRE_MATCH_FEATURES = _FEATURES_FULL + """
+, v AS (SELECT * FROM f WHERE player_1 <> '' AND player_2 <> '' AND player_1 <> player_2 AND tourney_date IS NOT NULL)
+, s AS (SELECT player_1 AS player, tourney_date AS d, aces_1 AS a, double_faults_1 AS df, bp_saved_1 AS bs, bp_faced_1 AS bf FROM v
+        UNION ALL SELECT player_2, tourney_date, aces_2, double_faults_2, bp_saved_2, bp_faced_2 FROM v)
+, m AS (SELECT player, d, avg(a) OVER e AS a, avg(df) OVER e AS df, avg(bs) OVER e AS bs, avg(bf) OVER e AS bf FROM s
+        WINDOW e AS (PARTITION BY player ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+, pm AS (SELECT DISTINCT * FROM m)
+, h2 AS (SELECT match_id, count(*) OVER e AS meetings, coalesce(sum(label) OVER e, 0) AS wins FROM v
+         WINDOW e AS (PARTITION BY player_1, player_2 ORDER BY tourney_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT v.match_id, v.player_1, v.player_2, v.surface, v.tourney_date, v.label, v.rank_1, v.rank_2,
+       CAST(wins AS BIGINT) AS prior_wins_1, CAST(meetings - wins AS BIGINT) AS prior_wins_2, meetings AS prior_meetings,
+       coalesce(wins / nullif(CAST(meetings AS DOUBLE), 0), 0.0) AS prior_win_rate_1,
+       x.a AS aces_1, y.a AS aces_2, x.df AS double_faults_1, y.df AS double_faults_2, x.bs AS bp_saved_1, y.bs AS bp_saved_2,
+       x.bf AS bp_faced_1, y.bf AS bp_faced_2, v.age_1, v.age_2
+FROM v JOIN h2 USING (match_id) JOIN pm x ON x.player = v.player_1 AND x.d = v.tourney_date
+JOIN pm y ON y.player = v.player_2 AND y.d = v.tourney_date"""

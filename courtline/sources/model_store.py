@@ -8,7 +8,7 @@ written store, and a failed save leaves the previous snapshot current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.config import MODEL_KEY, MODEL_SCHEMA
@@ -44,6 +44,21 @@ def current_models(models: DataFrame) -> DataFrame:
     return picked.select(*MODEL_KEY, *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
+def version_history(models: DataFrame) -> DataFrame:
+    """Number the versions of every pair, surface and profile in the order of saving.
+
+    Adds ``save_rank`` (from 1; ties in time go by ``model_id``),
+    ``replaced_at`` (when the next version was saved, NULL for the last) and
+    ``is_current``. Trees are left out, so that versions sort as small rows.
+    """
+    order = Window.partitionBy(*MODEL_KEY).orderBy("trained_at", "model_id")
+    columns = ("model_id", *MODEL_KEY, "model_kind", "n_rows", "trained_at")
+    return models.select(*columns).withColumns({
+        "save_rank": F.row_number().over(order),
+        "replaced_at": F.lead("trained_at").over(order),
+        "is_current": F.lead("model_id").over(order).isNull()})
+
+
 def store_snapshot(spark: SparkSession, store: str) -> str | None:
     """Path of the store's current snapshot, or None for an empty store."""
     return current_version(spark, store)
@@ -88,5 +103,5 @@ def store_exists(spark: SparkSession, store: str) -> bool:
 
 __all__ = [
     "SourceError", "check_model_schema", "current_models", "load_models", "read_models",
-    "save_models", "store_snapshot", "upsert_models", "with_model_key",
+    "save_models", "store_snapshot", "upsert_models", "version_history", "with_model_key",
 ]

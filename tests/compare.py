@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -31,6 +32,8 @@ def _norm(v):
         return int(v)
     if isinstance(v, (np.bool_,)):
         return bool(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, dict):

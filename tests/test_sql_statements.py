@@ -31,6 +31,9 @@ CASES = {
     "merge_feed_summary": jobs_sql.MERGE_FEED_SUMMARY,
     "stream_match_feed": jobs_sql.MERGE_MATCH_FEED,
     "stream_head_to_head": jobs_sql.STREAM_HEAD_TO_HEAD,
+    "curate_matches": jobs_sql.CURATE_MATCHES, "store_history": jobs_sql.STORE_HISTORY,
+    "feed_touched_pairs": jobs_sql.FEED_TOUCHED_PAIRS,
+    "pre_match_features": jobs_sql.PRE_MATCH_FEATURES,
 }
 
 
