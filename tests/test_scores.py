@@ -105,3 +105,25 @@ def test_every_column_oriented_by_name(spark):
             other = values["l_" + name[2:]] if name.startswith("w_") else value
             want = (value, other) if r.label == 1 else (other, value)
             assert (r[f"{name}_1"], r[f"{name}_2"]) == want
+
+
+def test_fast_verdicts_from_stored_models(spark, small, expected):
+    """The scored row is the group's latest on its surface; the record counts all of the group's rows."""
+    groups = {}
+    for (_, profile), (model, row, p) in expected.items():
+        if profile == "fast":
+            groups.setdefault((row.player_1, row.player_2, row.surface), []).append((row, model, p))
+    got = {(r.player_1, r.player_2, r.surface): r for r in jobs.predict_from_saved_fast(spark, small).collect()}
+    texts = {(r.player_1, r.player_2, r.surface): r for r in jobs.verdict_from_saved(spark, small).collect()}
+    assert got.keys() == texts.keys() == groups.keys() and got
+    for key, rows in groups.items():
+        row, model, p = max(rows, key=lambda r: (r[0].tourney_date is None, r[0].tourney_date or 0, r[0].match_id))
+        wins = sum(r[0].label for r in rows)
+        r, text = got[key], texts[key]
+        assert (r.model_id, r.scored_match_id) == (model.model_id, row.match_id)
+        assert (r.meetings, r.wins_1, r.wins_2) == (len(rows), wins, len(rows) - wins)
+        assert (r.prob_1, r.pct_2) == pytest.approx((p, 100 - 100 * p), abs=1e-7)
+        assert r.predicted_winner == (row.player_1 if r.pct_1 > r.pct_2 else row.player_2)
+        assert text.winner_display == r.predicted_winner[:1].upper() + r.predicted_winner[1:]
+        assert float(text.pct_1_text.rstrip("%")) == pytest.approx(100 * p, abs=0.0051)
+        assert (text.surface_display, text.meetings) == (key[2].capitalize(), len(rows))
