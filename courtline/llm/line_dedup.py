@@ -15,6 +15,8 @@ from courtline.session import ship_task_code
 
 #: Characters that a run of lines has at least for its copies to be deleted.
 MIN_CHARS = 40
+#: What does not count at either end of a line.
+SPACE = " \t\n\v\f\r"
 
 
 def _ranked(suffixes: DataFrame, keys: list[str], min_chars: int) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +35,10 @@ def _ranked(suffixes: DataFrame, keys: list[str], min_chars: int) -> tuple[DataF
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Delete the lines that a document's runs cover."""
+    """Delete the lines that a document's runs cover, and blank lines between two of them.
+
+    Runs count only lines that are not blank.
+    """
     for batch in batches:
         out = []
         for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
@@ -41,11 +46,14 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append((doc_id, text.count("\n") + 1, 0, text))
                 continue
             lines = text.split("\n")
-            change = np.zeros(len(lines) + 1, np.int64)
+            full = np.array([bool(x.strip(SPACE)) for x in lines])
+            change = np.zeros(int(full.sum()) + 2, np.int64)
             for run in runs:
-                change[run["line"]] += 1
-                change[run["line"] + run["n"]] -= 1
-            gone = np.cumsum(change[:-1]) > 0
+                change[run["line"] + 1] += 1
+                change[run["line"] + 1 + run["n"]] -= 1
+            covered = np.cumsum(change) > 0
+            last = np.cumsum(full)
+            gone = covered[last] & covered[last + ~full]
             out.append((doc_id, len(lines), int(gone.sum()), "\n".join(x for x, g in zip(lines, gone) if not g)))
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string()))],
@@ -56,7 +64,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """Delete every later copy of a line or run of lines.
 
     Lines end at a line feed and are equal when they agree without the white
-    space around them. A line goes when it lies in a run of 1, 2, 4, 8, ...
+    space around them. Blank lines neither end a run nor count in it; those
+    between two lines that go, go with them. A line goes when it lies in a run of 1, 2, 4, 8, ...
     lines with ``min_chars`` characters or more that also starts earlier: in a
     document with a smaller id, or further up in the same one. So a short line
     goes only with the lines around it. All is judged on the input. Returns
@@ -72,10 +81,10 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     ship_task_code()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "own"))
-    lines = lines.withColumn("own", F.btrim("own", F.lit(" \t\n\v\f\r")))
+    full = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE))), lambda x: x != "")
+    lines = docs.select("doc_id", "row", F.posexplode(full).alias("line", "own"))
     lines = lines.select("doc_id", "row", "line", F.char_length("own").alias("chars"),
-                         F.xxhash64("own").alias("a"), F.crc32("own").alias("b")).where("chars > 0")
+                         F.xxhash64("own").alias("a"), F.crc32("own").alias("b"))
     suffixes, later = _ranked(written(lines, "lines"), ["a", "b"], min_chars)
     runs, n = [later.withColumn("n", F.lit(1))], 1
     while not suffixes.isEmpty():

@@ -94,20 +94,38 @@ def test_near_duplicates(docs, rows, monkeypatch, block):
     assert answers(near_dedup.near_duplicates(docs), "doc_id", "n_shingles", "component_id", "kept") == want
 
 
-def test_repeated_lines(docs, rows):
+def without_repeated_lines(rows, min_chars, lengths):
+    """Try every run of the given lengths over the lines that are not blank."""
     lines, first, want = {i: (t or "").split("\n") for i, t in rows}, {}, []
-    windows = lambda own: [(j, 2 ** k) for k in range(12) for j in range(len(own) - 2 ** k + 1)]
-    clean = {i: [x.strip(" \t\n\v\f\r") for x in own] for i, own in lines.items()}
-    for i, own in clean.items():
-        for j, n in windows(own):
-            first.setdefault(tuple(own[j:j + n]), (i, j))
-            first[tuple(own[j:j + n])] = min(first[tuple(own[j:j + n])], (i, j))
-    for i, own in clean.items():
-        gone = {k for j, n in windows(own) if all(own[j:j + n]) and sum(map(len, own[j:j + n])) >= 40
-                and first[tuple(own[j:j + n])] < (i, j) for k in range(j, j + n)}
-        want.append((i, len(own), len(gone), "\n".join(x for k, x in enumerate(lines[i]) if k not in gone)))
+    full = {i: [(k, x.strip(" \t\n\v\f\r")) for k, x in enumerate(own) if x.strip(" \t\n\v\f\r")]
+            for i, own in lines.items()}
+    runs = [(i, j, tuple(x for _, x in own[j:j + n])) for i, own in full.items()
+            for n in lengths for j in range(len(own) - n + 1)]
+    for i, j, run in runs:
+        first[run] = min(first.get(run, (i, j)), (i, j))
+    gone = {i: set() for i in lines}
+    for i, j, run in runs:
+        if sum(map(len, run)) >= min_chars and first[run] < (i, j):
+            gone[i].update(k for k, _ in full[i][j:j + len(run)])
+    for i, own in lines.items():
+        for (k, _), (m, _) in zip(full[i], full[i][1:]):
+            if k in gone[i] and m in gone[i]:
+                gone[i].update(range(k, m))
+        want.append((i, len(own), len(gone[i]), "\n".join(x for k, x in enumerate(own) if k not in gone[i])))
+    return sorted(want)
+
+
+def test_repeated_lines(docs, rows):
+    want = without_repeated_lines(rows, 40, [2 ** k for k in range(12)])
     assert any(n for _, _, n, _ in want)
-    assert answers(line_dedup.remove_repeated_lines(docs), "doc_id", "n_lines", "n_removed", "text") == sorted(want)
+    assert answers(line_dedup.remove_repeated_lines(docs), "doc_id", "n_lines", "n_removed", "text") == want
+
+
+def test_blank_lines_do_not_end_a_repeated_run(spark):
+    menu = "Home page\n\nAbout us\n \t\nOur products\n\n\nTerms of use"
+    docs = spark.createDataFrame([(1, menu), (2, f"own\n\n{menu}\n\nwords")], "doc_id long, text string")
+    assert answers(line_dedup.remove_repeated_lines(docs), "doc_id", "n_removed", "text") == [
+        (1, 0, menu), (2, 8, "own\n\n\nwords")]
 
 
 def test_tokens_are_those_of_the_public_library():
