@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +20,44 @@ MIN_CHARS = 40
 SPACE = " \t\n\v\f\r"
 
 
-def _ranked(suffixes: DataFrame, keys: list[str], min_chars: int) -> tuple[DataFrame, DataFrame]:
-    """Give suffixes with equal ``keys`` one rank, in order, and drop those alone with theirs.
+def _numbered(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    """Number each document's lines and say which runs that begin there are to be looked up.
 
-    Also returns the runs that are later copies. Suffixes of one rank are one
-    interval of the suffix array in which neighbours share that many lines.
+    These have ``least`` to ``most`` lines: they reach ``min_chars`` and no
+    longer do without their first or without their last line.
     """
-    place = F.struct("doc_id", "row", "line")
-    groups = written(suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first"))
-                     .where("n > 1").orderBy(*keys)
+    for batch in batches:
+        own = batch.column("own")
+        sizes = pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        own = own.flatten()
+        document = np.repeat(np.arange(len(sizes)), sizes)
+        begin, end = (np.cumsum(sizes) - sizes)[document], np.cumsum(sizes)[document]
+        at = np.arange(len(document))
+        total = np.concatenate([[0], np.cumsum(own.field("chars").to_numpy(zero_copy_only=False), dtype=np.int64)])
+        # The line with which a run from here reaches min_chars; the document's end if none does.
+        full = np.minimum(np.searchsorted(total[1:], total[:-1] + max(1, min_chars)), end)
+        after = np.where(at + 1 < end, np.append(full[1:], 0), end)
+        least = full - at + 1
+        most = np.minimum(np.maximum(least, after - at), end - at)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(document)), batch.column("row").take(pa.array(document)),
+             pa.array((at - begin).astype(np.int32)), pa.array(least.astype(np.int32)), pa.array(most.astype(np.int32)),
+             own.field("a"), own.field("b")], ["doc_id", "row", "line", "least", "most", "a", "b"])
+
+
+def _ranked(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give runs of ``n`` lines with equal ``a`` and ``b`` one rank, in order, and drop those alone with theirs.
+
+    Also returns the runs to delete. Runs of one rank begin the suffixes of one
+    interval of the suffix array, in which neighbours share at least ``n`` lines.
+    """
+    place, keys = F.struct("doc_id", "row", "line"), ["n", "a", "b"]
+    groups = written(runs.groupBy(*keys).agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+                     .where("copies > 1").orderBy(*keys)
                      .select(*keys, "first", F.monotonically_increasing_id().alias("rank")), "ranks")
-    found = written(suffixes.join(groups, keys).select(
-        "doc_id", "row", "line", "chars", groups["rank"], (place > F.col("first")).alias("later")), "suffixes")
-    return found, found.where(F.col("later") & (F.col("chars") >= min_chars)).select("row", "line")
+    found = written(runs.join(groups, keys).select(
+        "doc_id", "row", "line", "least", "most", "n", "rank", (place > F.col("first")).alias("later")), "suffixes")
+    return found, found.where("later and n >= least").select("row", "line", "n")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,36 +91,43 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
 
     Lines end at a line feed and are equal when they agree without the white
     space around them. Blank lines neither end a run nor count in it; those
-    between two lines that go, go with them. A line goes when it lies in a run of 1, 2, 4, 8, ...
-    lines with ``min_chars`` characters or more that also starts earlier: in a
-    document with a smaller id, or further up in the same one. So a short line
-    goes only with the lines around it. All is judged on the input. Returns
-    ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` for each row; a null
-    text counts as empty, which is one line. Rows without an id come first.
-    Rows that repeat an id and its text count as one. Other columns play no
-    part.
-
-    Round k ranks suffixes by their first 2**k lines, from the ranks that the
-    round before gave to both halves. A suffix leaves once no other has its
-    rank, so after the first round only repeated lines are left.
+    between two lines that go, go with them. A line goes when it lies in a run
+    of any length with ``min_chars`` characters or more that also starts
+    earlier: in a document with a smaller id, or further up in the same one.
+    So a short line goes only with the lines around it. All is judged on the
+    input. Returns ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` for each
+    row; a null text counts as empty, which is one line. Rows without an id
+    come first. Rows that repeat an id and its text count as one. Other
+    columns play no part.
+
+    A repeated run with enough characters is covered by the shortest such runs
+    in it: those that fall below ``min_chars`` without their first or without
+    their last line. They repeat wherever it does, so looking them up finds
+    every line of the longest common runs. Each round ranks suffixes by twice
+    as many lines, from the ranks that the round before gave to both halves,
+    and the runs of lengths in between by two halves that overlap. A suffix
+    leaves once no other has its rank or no run to look up reaches further.
     """
     ship_task_code()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     full = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE))), lambda x: x != "")
-    lines = docs.select("doc_id", "row", F.posexplode(full).alias("line", "own"))
-    lines = lines.select("doc_id", "row", "line", F.char_length("own").alias("chars"),
-                         F.xxhash64("own").alias("a"), F.crc32("own").alias("b"))
-    suffixes, later = _ranked(written(lines, "lines"), ["a", "b"], min_chars)
-    runs, n = [later.withColumn("n", F.lit(1))], 1
-    while not suffixes.isEmpty():
-        half = suffixes.select("row", (F.col("line") - n).alias("line"),
-                               F.col("chars").alias("more"), F.col("rank").alias("b")).distinct()
-        pairs = suffixes.withColumnRenamed("rank", "a").join(half, ["row", "line"]).select(
-            "doc_id", "row", "line", (F.col("chars") + F.col("more")).alias("chars"), "a", "b")
+    lines = docs.select("doc_id", "row", F.transform(full, lambda x: F.struct(
+        F.char_length(x).alias("chars"), F.xxhash64(x).alias("a"), F.crc32(x).alias("b"))).alias("own")).mapInArrow(
+        lambda batches: _numbered(batches, min_chars),
+        "doc_id long, row long, line int, least int, most int, a long, b long")
+    suffixes, later = _ranked(written(lines, "lines").withColumn("n", F.lit(1)))
+    runs, n = [later], 1
+    while not suffixes.where((F.col("n") == n) & (F.col("most") > n)).isEmpty():
+        suffixes = suffixes.where(F.col("n") == n)
+        half = suffixes.select("row", F.col("line").alias("next"), F.col("rank").alias("b")).dropDuplicates(["row", "next"])
+        wanted = F.filter(F.sequence(F.lit(n + 1), F.lit(2 * n)), lambda x: (x <= F.col("most")) & (
+            (x >= F.col("least")) | (x == 2 * n)))
+        pairs = suffixes.select("doc_id", "row", "line", "least", "most", F.col("rank").alias("a"),
+                                F.explode(wanted).alias("n")).withColumn("next", F.col("line") + F.col("n") - n)
+        suffixes, later = _ranked(pairs.join(half, ["row", "next"]).drop("next"))
+        runs.append(later)
         n *= 2
-        suffixes, later = _ranked(pairs, ["a", "b"], min_chars)
-        runs.append(later.withColumn("n", F.lit(n)))
     runs = reduce(DataFrame.union, runs).groupBy("row").agg(F.collect_set(F.struct("line", "n")).alias("runs"))
     return docs.join(runs.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "runs").mapInArrow(
         _without, "doc_id long, n_lines long, n_removed long, text string")

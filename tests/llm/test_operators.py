@@ -94,13 +94,13 @@ def test_near_duplicates(docs, rows, monkeypatch, block):
     assert answers(near_dedup.near_duplicates(docs), "doc_id", "n_shingles", "component_id", "kept") == want
 
 
-def without_repeated_lines(rows, min_chars, lengths):
-    """Try every run of the given lengths over the lines that are not blank."""
+def without_repeated_lines(rows, min_chars):
+    """Try every run of lines that are not blank."""
     lines, first, want = {i: (t or "").split("\n") for i, t in rows}, {}, []
     full = {i: [(k, x.strip(" \t\n\v\f\r")) for k, x in enumerate(own) if x.strip(" \t\n\v\f\r")]
             for i, own in lines.items()}
     runs = [(i, j, tuple(x for _, x in own[j:j + n])) for i, own in full.items()
-            for n in lengths for j in range(len(own) - n + 1)]
+            for n in range(1, len(own) + 1) for j in range(len(own) - n + 1)]
     for i, j, run in runs:
         first[run] = min(first.get(run, (i, j)), (i, j))
     gone = {i: set() for i in lines}
@@ -116,11 +116,22 @@ def without_repeated_lines(rows, min_chars, lengths):
 
 
 def test_repeated_lines(docs, rows):
-    want = without_repeated_lines(rows, 40, [2 ** k for k in range(12)])
+    want = without_repeated_lines(rows, 40)
     assert any(n for _, _, n, _ in want)
     assert answers(line_dedup.remove_repeated_lines(docs), "doc_id", "n_lines", "n_removed", "text") == want
 
 
+@pytest.mark.parametrize("min_chars", [1, 9, 40])
+def test_repeated_runs_of_every_length(spark, min_chars):
+    draw = random.Random(min_chars)
+    rows = [(1, "fifteen letters\n" * 3), (2, "own\n" + "fifteen letters\n" * 3)]
+    rows += [(i, "\n".join(draw.choice(["a", "bc", " def", "ghij klmno", "", "p" * 39, "q" * 40, str(i)])
+                           for _ in range(draw.randint(1, 30)))) for i in range(3, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = answers(line_dedup.remove_repeated_lines(docs, min_chars), "doc_id", "n_lines", "n_removed", "text")
+    assert found == without_repeated_lines(rows, min_chars)
+
+
 def test_blank_lines_do_not_end_a_repeated_run(spark):
     menu = "Home page\n\nAbout us\n \t\nOur products\n\n\nTerms of use"
     docs = spark.createDataFrame([(1, menu), (2, f"own\n\n{menu}\n\nwords")], "doc_id long, text string")
