@@ -13,7 +13,7 @@ from courtline.llm import words
 from courtline.llm.tables import written
 from courtline.session import ship_task_code
 
-#: Texts with a known language to learn from at most, and slots for the hashes of three bytes.
+#: Texts of each language to learn from, about, and slots for the hashes of three bytes.
 SAMPLE, SLOTS = 4_000, 1 << 15
 #: Neighbouring bytes depend on each other: a long text counts as this many independent draws.
 EVIDENCE = 100
@@ -45,7 +45,8 @@ def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def learn(docs: DataFrame, rows: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages, and for each the logarithm of how much likelier than chance each slot is.
 
-    Learns from at most ``rows`` rows of ``docs`` whose ``lang`` is known.
+    Every ``lang`` in ``docs`` is a language, however rare. Each is learned from
+    all its rows or, if it has more than ``rows``, from about that many.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -58,11 +59,13 @@ def learn(docs: DataFrame, rows: int = SAMPLE) -> tuple[list[str], np.ndarray]:
             [pa.array(list(total), pa.string()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
             ["lang", "counts"])
 
-    ids = (docs.where("lang is not null and doc_id is not null").groupBy("doc_id").agg(F.min("lang").alias("lang"))
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "lang")
+    known = docs.where("lang is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("turn"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    chosen = F.shiftrightunsigned("turn", 11) / float(1 << 53) * F.col("n") < rows
+    texts = written(known.join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang"), "sample")
     total: dict[str, np.ndarray] = {}
-    for lang, counts in texts.coalesce(8).mapInArrow(count, "lang string, counts binary").collect():
+    # One partition's counts at a time: they take 256 KB a language.
+    for lang, counts in texts.coalesce(8).mapInArrow(count, "lang string, counts binary").toLocalIterator():
         total[lang] = total.get(lang, 0) + np.frombuffer(counts, np.int64)
     languages = sorted(total)
     table = np.array([total[x] for x in languages], float).reshape(len(languages), SLOTS) + 0.1
@@ -114,7 +117,7 @@ def identify_language(docs: DataFrame, pages: DataFrame | None = None) -> DataFr
     """Name the language of every text.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``, of which a bounded sample
-    is learned from; it plays no part in a row's own answer. ``pages`` may
+    of each language is learned from; it plays no part in a row's own answer. ``pages`` may
     give evidence for some documents. Returns ``doc_id``, ``language``,
     ``probability`` and ``kept`` for each row. Texts that fit no known
     language better than random bytes, and those without three letters in a

@@ -197,6 +197,17 @@ def test_languages(spark, data_root):
     assert sum(r.language == r.lang for r in found) >= 0.97 * len(found)
 
 
+def test_rare_languages_are_learned(spark):
+    rare = {"el": "Η γάτα κοιμάται στον ήλιο δίπλα στο παράθυρο", "ru": "Кошка спит на солнце рядом с открытым окном",
+            "zh": "猫在打开的窗户旁边的阳光下睡觉"}
+    rows = [(i, f"The cat sleeps in the sun beside window number {i}", "en") for i in range(200)]
+    rows += [(None if lang == "el" else 500 + i, text, lang) for i, (lang, text) in enumerate(rare.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.learn(docs, 20)[0] == ["el", "en", "ru", "zh"]
+    found = language.identify_language(docs).where("doc_id is null or doc_id >= 500")
+    assert answers(found.fillna(499), "doc_id", "language", "kept") == [(499, "el", True), (501, "ru", True), (502, "zh", True)]
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     labels = none.selectExpr("doc_id", "1 as quality", "1 as toxic")
