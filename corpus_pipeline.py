@@ -45,11 +45,10 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A document of which only a part is wanted stays whole.
     """
-    taken, _ = mix(docs.select("doc_id", "text", F.array("source").alias("sources")), three_one_two)
-    copies = taken.where("size > 0").groupBy("doc_id").agg(
-        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
-    return docs.join(written(copies, "copies").hint("shuffle_hash"), "doc_id").select(
-        *docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select(docs.columns)
+    whole = docs.select("doc_id", "text", F.array("source").alias("sources"), F.struct(*docs.columns).alias("document"))
+    taken, _ = mix(whole, three_one_two, keep=["document"])
+    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    return taken.where("taken > 0").select("document", F.explode(F.array_repeat(F.lit(0), copies))).select("document.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def route(patterns: Sequence[tuple[Sequence[int], int]], quotas: Sequence[float]
 
 
 def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]], share: float = 1.5,
-        passes: int = 2, seed: int = 17) -> tuple[DataFrame, DataFrame]:
+        passes: int = 2, seed: int = 17, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Choose how often to take each document so that sources get words in proportion to their weights.
 
     ``docs`` has ``doc_id``, ``text`` and ``sources``, an array of the sources
@@ -94,7 +94,8 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]
     of the sources, which it gets in code-point order with null last.
 
     Returns the documents (``doc_id``, ``size`` in words, ``sources`` and
-    ``taken``, the words taken with repetition) and the sources (``source``,
+    ``taken``, the words taken with repetition, and the columns of ``docs`` that
+    ``keep`` names) and the sources (``source``,
     ``source_size`` and ``target``). Documents are taken whole, at most
     ``passes`` times, in an order that ``seed`` and the row fix, but for the
     last of each set of sources, of which only the words still missing are
@@ -105,8 +106,10 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sources = F.array_distinct(F.coalesce("sources", F.array().cast("array<string>")))
     pattern = F.to_json(F.array_sort(sources))
+    # Rows without an id take their turn by their text, or all of one size would come at once.
+    own = F.coalesce("doc_id", F.xxhash64("text"))
     rows = written(docs.select("doc_id", size.alias("size"), sources.alias("sources"), pattern.alias("pattern"),
-                               F.xxhash64(F.lit(seed), "doc_id", size).alias("turn")), "sized")
+                               F.xxhash64(F.lit(seed), own, size).alias("turn"), *keep), "sized")
     sums = rows.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size"))
     found = sums.limit(MAX_PATTERNS + 1).collect()
     if len(found) > MAX_PATTERNS:
@@ -132,7 +135,8 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]
     earlier = F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0))
     chosen = rows.withColumn("slice", slice_).join(before.drop("n"), ["pattern", "slice"]).join(
         F.broadcast(plan), "pattern").withColumn("more", F.greatest(F.lit(0), F.least("size", F.col("rest") - earlier)))
-    return (chosen.select("doc_id", "size", "sources", (F.col("size") * F.col("whole") + F.col("more")).alias("taken")),
+    return (chosen.select("doc_id", "size", "sources", (F.col("size") * F.col("whole") + F.col("more")).alias("taken"),
+                          *keep),
             spark.createDataFrame(list(zip(names, sizes, quotas)), "source string, source_size long, target double"))
 
 

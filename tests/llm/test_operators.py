@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from courtline.llm import (byte_pairs, exact_dedup, fingerprints, language, line_dedup, near_dedup, quality,
                            repeated_passages, source_mix, toxicity)
 
@@ -182,6 +183,16 @@ def test_mix_meets_targets(spark):
         assert abs(sum(r.taken for r in got if r.sources == [s.source]) - s.target) <= 1
 
 
+def test_mixed_documents_need_no_id_of_their_own(spark):
+    rows = [(None, f"no id {i}", "s") for i in range(20)] + [(7, "same id", "s"), (7, "same id but longer", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = collections.Counter(map(tuple, corpus_pipeline.mixed_by_source(spark, docs, "").collect()))
+    assert set(found) == set(rows) and set(found.values()) == {1, 2}
+    # Half as many words again are wanted; the last document taken stays whole.
+    words = sum(n * len(split(text)) for (_, text, _), n in found.items())
+    assert 0 <= words - 1.5 * sum(len(split(text)) for _, text, _ in rows) < 4
+
+
 @pytest.mark.parametrize("score, label", [(quality.quality_of_documents, "quality"), (toxicity.toxicity_of_documents, "toxic")])
 def test_held_out_accuracy(spark, data_root, score, label):
     folder = os.path.join(data_root, "sf0.1")
