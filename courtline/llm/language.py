@@ -120,9 +120,10 @@ def identify_language(docs: DataFrame, pages: DataFrame | None = None) -> DataFr
     of each language is learned from; it plays no part in a row's own answer. ``pages`` may
     give evidence for some documents. Returns ``doc_id``, ``language``,
     ``probability`` and ``kept`` for each row. Texts that fit no known
-    language better than random bytes, and those without three letters in a
-    row, null and empty ones included, are ``und`` and not kept, whatever
-    their page says.
+    language better than random bytes are ``und`` and not kept, whatever their
+    page says; nor are null and blank ones. Texts without three letters in a
+    row are too short to judge and kept: their page names the language, and
+    without a page they are ``und``.
     """
     ship_task_code()
     languages, table = learn(docs)
@@ -137,25 +138,30 @@ def identify_language(docs: DataFrame, pages: DataFrame | None = None) -> DataFr
                     sums[full, k] = np.add.reduceat(row[slots], first[:-1][full], dtype=np.float64)
             n = np.maximum(1, np.diff(first))
             sums *= np.minimum(1, EVIDENCE / n)[:, None]
+            short = ~full
+            short[short] = [bool(x and x.strip()) for x in piece.column(1).filter(pa.array(short)).to_pylist()]
             at = np.arange(piece.num_rows + 1, dtype=np.int32) * len(languages)
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0), pa.ListArray.from_arrays(at, pa.array(sums.reshape(-1)))], ["doc_id", "fit"])
+                [piece.column(0), pa.ListArray.from_arrays(at, pa.array(sums.reshape(-1))), pa.array(short)],
+                ["doc_id", "fit", "short"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        fit, "doc_id long, fit array<double>")
+        fit, "doc_id long, fit array<double>, short boolean")
     if pages is None or not languages:
         both = texts.withColumn("before", F.lit(None).cast("array<double>"))
     else:
         both = texts.join(page_evidence(pages, languages), "doc_id", "left")
     none = F.array(*[F.lit(0.0)] * len(languages)).cast("array<double>")
     score = F.zip_with("fit", F.coalesce("before", none), lambda a, b: a + b)
-    best = both.select("doc_id", "fit", score.alias("score")).withColumn("top", F.array_max("score"))
+    best = both.select("doc_id", "fit", "short", F.col("before").isNotNull().alias("paged"), score.alias("score")).withColumn("top", F.array_max("score"))
     names = F.array(*[F.lit(x) for x in languages]).cast("array<string>")
-    kept = F.coalesce(F.array_max("fit") > 0, F.lit(False))
+    fits = F.coalesce(F.array_max("fit") > 0, F.lit(False))
+    named = fits | F.col("short") & F.col("paged")
     share = 1 / F.aggregate("score", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
     return best.select(
-        "doc_id", F.when(kept, F.get(names, F.array_position("score", F.col("top")).cast("int") - 1))
-        .otherwise(UNKNOWN).alias("language"), F.when(kept, share).alias("probability"), kept.alias("kept"))
+        "doc_id", F.when(named, F.get(names, F.array_position("score", F.col("top")).cast("int") - 1))
+        .otherwise(UNKNOWN).alias("language"), F.when(named, share).alias("probability"),
+        (fits | F.col("short")).alias("kept"))
 
 
 def pages_of_documents(spark: SparkSession, folder: str) -> DataFrame:

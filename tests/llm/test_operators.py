@@ -219,6 +219,17 @@ def test_rare_languages_are_learned(spark):
     assert answers(found.fillna(499), "doc_id", "language", "kept") == [(499, "el", True), (501, "ru", True), (502, "zh", True)]
 
 
+def test_pages_name_the_language_of_short_texts(spark):
+    rows = [(i, "The cat sleeps in the sun beside the window", "en") for i in range(9)]
+    rows += [(10 + i, "Die Katze schläft neben dem Fenster in der Sonne", "de") for i in range(9)]
+    rows += [(20, "A.", None), (21, "Re.", None), (22, None, None), (23, " ", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", '<html lang="de">') for i in (20, 22)],
+                                  "doc_id long, url string, html string")
+    assert answers(language.identify_language(docs, pages).where("doc_id >= 20"), "doc_id", "language", "kept") == [
+        (20, "de", True), (21, "und", True), (22, "und", False), (23, "und", False)]
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     labels = none.selectExpr("doc_id", "1 as quality", "1 as toxic")
