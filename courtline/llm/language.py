@@ -88,22 +88,21 @@ def page_evidence(pages: DataFrame, languages: list[str]) -> DataFrame:
     """For each ``doc_id`` of ``pages``, the logarithm of each language's chance before the text is read.
 
     ``pages`` has ``doc_id``, ``url`` and ``html``. Of several pages of a
-    document the first by address counts. What the pages of a host, of its
-    domain and of its suffix declare, counted by grouped aggregation, is the
-    prior; the page's own declaration is then weighed in.
+    document the first by address counts. What all pages of a host, of its
+    domain and of its suffix declare, those without a document included,
+    counted by grouped aggregation, is the prior; the page's own declaration is then weighed in.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     lang = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})", 1))
-    rows = written(pages.where("doc_id is not null and url is not null").select(
+    rows = written(pages.where("url is not null").select(
         "doc_id", host.alias("host"), F.coalesce(lang, F.lit("")).alias("declared"), F.xxhash64("url").alias("turn"))
-        .groupBy("doc_id").agg(F.min_by(F.struct("host", "declared"), "turn").alias("page"))
-        .select("doc_id", "page.*")
         .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1)), "pages")
+        .withColumn("suffix", F.substring_index("host", ".", -1)).withColumn("world", F.lit(0)), "pages")
     declared = [F.col("declared") == x for x in languages]
-    joined = rows.withColumn("world", F.lit(0))
+    joined = rows.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min_by(F.struct("host", "declared", "domain", "suffix", "world"), "turn").alias("page")).select("doc_id", "page.*")
     for level in ("world", "suffix", "domain", "host"):
-        counts = rows.withColumn("world", F.lit(0)).groupBy(level).agg(
+        counts = rows.groupBy(level).agg(
             F.array(*[F.count_if(d).cast("double") for d in declared]).alias(f"{level}_counts"))
         joined = joined.join(counts, level)
     known = F.exists(F.array(*declared), lambda d: d)

@@ -230,6 +230,13 @@ def test_pages_name_the_language_of_short_texts(spark):
         (20, "de", True), (21, "und", True), (22, "und", False), (23, "und", False)]
 
 
+def test_all_pages_of_a_host_count(spark):
+    pages = [(1, "http://a.example/1", "<html>")] + [(None, "http://a.example/about", '<html lang="de">')] * 5
+    pages = spark.createDataFrame(pages, "doc_id long, url string, html string")
+    (found,) = language.page_evidence(pages, ["de", "en"]).collect()
+    assert found.before[0] > found.before[1] + 1
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     labels = none.selectExpr("doc_id", "1 as quality", "1 as toxic")
