@@ -64,9 +64,13 @@ def lower(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word begins and ends, and the number of words before each text (and in all)."""
-    inside = ~_SPACE[data]
+def split(data: np.ndarray, offsets: np.ndarray,
+          apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word begins and ends, and the number of words before each text (and in all).
+
+    ``apart`` says for each of the 256 bytes whether it stands between words.
+    """
+    inside = ~apart[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
