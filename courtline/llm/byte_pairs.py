@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from courtline.session import ship_task_code
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded words that a task remembers, about 60 MB; beyond, it keeps those of the texts at hand.
+#: Encoded words that a task remembers, about 60 MB; beyond, it keeps those that came up again.
 REMEMBERED = 250_000
 
 _SPREAD, _STEP = 0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15
@@ -95,48 +95,58 @@ class BytePairs:
         self.lengths = np.array([len(token) for token in table])
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.ranks = {token: rank for rank, token in enumerate(table) if token}
-        self.known = list(self.ranks)
-        self.places = PerfectHash(_hash_all(self.known))
+        known = self.known = list(self.ranks.items())
+        self.places = PerfectHash(_hash_all([token for token, _ in known]))
+        self.size, self.single = len(table), [self.ranks.get(bytes([byte]), -1) for byte in range(256)]
+        # The id that two ids join to
+        self.joined = {left * self.size + right: rank for token, rank in known for i in range(1, len(token))
+                       if (left := self.ranks.get(token[:i])) is not None
+                       and (right := self.ranks.get(token[i:])) is not None}
         self.split = regex.compile(PATTERN)
         self.words: dict[str, bytes] = {}
+        # Words that came up again after they were learned; these are kept longest.
+        self.again: set[str] = set()
 
     def merge(self, token: bytes) -> list[int]:
-        """Ids of a string that is not in the vocabulary: join the pair with the lowest rank, leftmost first."""
-        ranks, n = self.ranks, len(token)
-        part = [token[i:i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(rank, i, part[i], part[i + 1]) for i in range(n - 1)
-                if (rank := ranks.get(token[i:i + 2])) is not None]
-        heapq.heapify(heap)
+        """Ids of a string that is not in the vocabulary: join the pair with the lowest rank, leftmost first.
+
+        A part is named by its id. A heap entry is one number: the rank of a
+        pair, which is also the id it joins to, before the place of its left part.
+        """
+        joined, size, n = self.joined.get, self.size, len(token)
+        part = [self.single[byte] for byte in token]
+        shift = n.bit_length()
+        heap = [rank << shift | i for i in range(n - 1) if (rank := joined(part[i] * size + part[i + 1])) is not None]
+        heapify(heap)
+        after, before, low = list(range(1, n + 1)), list(range(-1, n)), (1 << shift) - 1
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            top = heappop(heap)
+            i, rank = top & low, top >> shift
             j = after[i]
-            if part[i] is not left or j >= n or part[j] is not right:
+            # An entry whose parts have been joined to others since has had its day.
+            if j >= n or joined(part[i] * size + part[j]) != rank:
                 continue
-            part[i], part[j] = left + right, None
             k = after[i] = after[j]
+            part[i], part[j], after[j] = rank, -size, n
             if k < n:
                 before[k] = i
-                if (rank := ranks.get(part[i] + part[k])) is not None:
-                    heapq.heappush(heap, (rank, i, part[i], part[k]))
+                if (new := joined(rank * size + part[k])) is not None:
+                    heappush(heap, new << shift | i)
             h = before[i]
-            if h >= 0 and (rank := ranks.get(part[h] + part[i])) is not None:
-                heapq.heappush(heap, (rank, h, part[h], part[i]))
-        return [ranks[p] for p in part if p is not None]
+            if h >= 0 and (new := joined(part[h] * size + rank)) is not None:
+                heappush(heap, new << shift | h)
+        return [p for p in part if p >= 0]
 
     def _learn(self, new: list[str]) -> None:
-        """Encode words and remember them."""
+        """Encode words, and remember them and the pre-tokens they consist of."""
         cut = [self.split.findall(word) for word in new]
-        tokens = list({token for own in cut for token in own})
-        raw = [token.encode() for token in tokens]
-        if not raw:
-            self.words.update((word, b"") for word in new)
-            return
-        ids = {}
-        for token, own, key in zip(tokens, raw, self.places.candidates(_hash_all(raw)).tolist()):
-            hit = self.known[key] == own
-            ids[token] = array("i", [self.ranks[own]] if hit else self.merge(own)).tobytes()
-        self.words.update((word, b"".join([ids[token] for token in own])) for word, own in zip(new, cut))
+        tokens = list({token for own in cut for token in own}.difference(self.words))
+        if tokens:
+            raw = [token.encode() for token in tokens]
+            for token, own, place in zip(tokens, raw, self.places.candidates(_hash_all(raw)).tolist()):
+                known, rank = self.known[place]
+                self.words[token] = array("i", [rank] if known == own else self.merge(own)).tobytes()
+        self.words.update([(word, b"".join([self.words[token] for token in own])) for word, own in zip(new, cut)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as 32-bit numbers in a row.
@@ -154,9 +164,13 @@ class BytePairs:
                 own[1:] = [" " + word for word in own[1:]]
             cut.append(own)
         own = set().union(*cut)
+        again = own.intersection(self.words)
         if len(self.words) > REMEMBERED:
-            self.words = {word: self.words[word] for word in own.intersection(self.words)}
-        self._learn(list(own.difference(self.words)))
+            kept = again | self.again
+            self.words = {word: self.words[word] for word in (kept if len(kept) < REMEMBERED else again)}
+            self.again = set()
+        self.again |= again
+        self._learn(list(own - again))
         return [b"".join(map(self.words.__getitem__, own)) for own in cut]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:

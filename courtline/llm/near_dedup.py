@@ -147,11 +147,13 @@ def near_duplicates(docs: DataFrame, length: int = 4, percent: int = 80) -> Data
         lambda b: _survey(b, length),
         "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     rows = survey.select("doc_id", "n_shingles", "digest")
-    equal = rows.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
+    # Sums that rows are joined with are written first: only then can Spark split a key that most rows have.
+    equal = written(rows.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles")), "equal")
     bands = survey.join(equal.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"]).select(
         "doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
+    shared = written(bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+                     .where("b < last").drop("last"), "bands")
     stars = components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))
 
     sizes = equal.groupBy(F.col("first_id").alias("node")).agg(F.max("n_shingles").alias("n"))

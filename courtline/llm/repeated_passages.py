@@ -53,10 +53,10 @@ def _survey(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         at = np.searchsorted(begin, first).astype(np.int32)
         before = first[doc[begin]]
         yield pa.RecordBatch.from_arrays(
-            [piece.column(0), pa.array(digests, pa.string()), pa.array(np.diff(first), pa.int64()),
+            [piece.column(0), piece.column(2), pa.array(digests, pa.string()), pa.array(np.diff(first), pa.int64()),
              _lists(least[begin].view(np.int64), at, pa.int64()),
              _lists(begin - before, at, pa.int32()), _lists(ends - before, at, pa.int32())],
-            ["doc_id", "digest", "n_words", "phrase", "lo", "hi"])
+            ["doc_id", "row", "digest", "n_words", "phrase", "lo", "hi"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         data, offsets = words.byte_view(piece.column(1))
         starts, stops, first = words.split(data, offsets)
         found = words.runs(words.hashes(data, starts, stops), window)
-        stretches = piece.column(2)
+        stretches = piece.column(3)
         per_doc = np.diff(np.asarray(stretches.offsets))
         flat = stretches.flatten()
         base = np.repeat(first[:-1], per_doc)
@@ -75,22 +75,24 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         place = np.flatnonzero(np.cumsum(change)[:len(found)])
         doc = np.searchsorted(first, place, "right") - 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found[place].view(np.int64)), piece.column(0).take(pa.array(doc)),
-             pa.array(place - first[doc], pa.int32())], ["hash", "doc_id", "place"])
+            [pa.array(found[place].view(np.int64)), *(piece.column(i).take(pa.array(doc)) for i in (0, 2)),
+             pa.array(place - first[doc], pa.int32())], ["hash", "doc_id", "row", "place"])
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join windows that follow each other in a document and in its source."""
     for batch in batches:
-        doc, place, source, there = (np.asarray(c) for c in batch.columns)
+        doc, row, place, source, source_row, there = (np.asarray(c) for c in batch.columns)
         if not len(doc):
             continue
         new = np.ones(len(doc), bool)
-        new[1:] = ((np.diff(doc) != 0) | (np.diff(source) != 0) | (np.diff(place) != 1) | (np.diff(there) != 1))
+        new[1:] = (np.diff(place) != 1) | (np.diff(there) != 1)
+        for same in (doc, row, source, source_row):
+            new[1:] |= same[1:] != same[:-1]
         at = np.flatnonzero(new)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[at]), pa.array(source[at]), pa.array(there[at], pa.int32()),
-             pa.array(np.diff(np.append(at, len(doc))), pa.int32())], ["doc_id", "source", "begin", "windows"])
+            [pa.array(doc[at]), pa.array(source[at]), pa.array(source_row[at]), pa.array(there[at], pa.int32()),
+             pa.array(np.diff(np.append(at, len(doc))), pa.int32())], ["doc_id", "source", "source_row", "begin", "windows"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ``n_removed``, ``kept`` (the words that stay, joined by one space; null
     where none was removed) and ``kept_sha256``. All is judged on the input.
     A null or empty text has no words; a row without an id keeps all of them;
-    rows that share an id are one document. Other columns play no part.
+    rows that share an id don't count for each other. Other columns play no part.
 
     Hashes only nominate: a window counts through the phrase in it with the
     smallest hash, only windows around phrases of two or more documents are
@@ -170,10 +172,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     ship_task_code()
     # IDs are made long here, as the functions that run in tasks expect.
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Of rows that share an id, each is known by its text, too.
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.pmod(
+        F.xxhash64("text"), F.lit(1 << 31)).cast("int").alias("row"))
     survey = written(docs.mapInArrow(
         lambda b: _survey(b, window),
-        "doc_id long, digest string, n_words long, phrase array<long>, lo array<int>, hi array<int>"), "survey")
+        "doc_id long, row int, digest string, n_words long, phrase array<long>, lo array<int>, hi array<int>"), "survey")
     rows = survey.select("doc_id", "digest", "n_words")
     firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     ranked = rows.join(firsts, "digest")
@@ -181,27 +185,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     searched = firsts.select("digest", F.col("first_id").alias("doc_id")).union(seconds.select("digest", "doc_id"))
 
     stretches = survey.where(F.size("phrase") > 0).join(searched, ["doc_id", "digest"]).select(
-        "doc_id", F.inline(F.arrays_zip("phrase", "lo", "hi")))
-    shared = stretches.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    stretches = stretches.join(shared.select("phrase"), "phrase").groupBy("doc_id").agg(
+        "doc_id", "row", F.inline(F.arrays_zip("phrase", "lo", "hi")))
+    # Sums that rows are joined with are written first: only then can Spark split a key that most rows have.
+    shared = written(stretches.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                     .where("a < b").select("phrase"), "phrases")
+    stretches = stretches.join(shared, "phrase").groupBy("doc_id", "row").agg(
         F.collect_list(F.struct("lo", "hi")).alias("stretches"))
-    suspects = written(docs.join(stretches.hint("shuffle_hash"), "doc_id"), "suspects")
+    suspects = written(docs.join(stretches.hint("shuffle_hash"), ["doc_id", "row"]).select(
+        "doc_id", "text", "row", "stretches"), "suspects")
 
     found = written(suspects.mapInArrow(
-        lambda b: _windows(b, window), "hash long, doc_id long, place int"), "windows")
-    source = found.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-                                       F.min_by("place", "doc_id").alias("there")).where("source < last")
+        lambda b: _windows(b, window), "hash long, doc_id long, row int, place int"), "windows")
+    at = F.shiftleft(F.col("row").cast("long"), 32) + F.col("place")
+    first = written(found.groupBy("hash").agg(
+        F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.min_by(at, "doc_id").alias("at")).where(
+        "source < last").select("hash", "source", F.shiftright("at", 32).cast("int").alias("source_row"),
+                                F.pmod("at", F.lit(1 << 32)).cast("int").alias("there")), "sources")
     passages = written(
-        found.join(source, "hash").where("doc_id > source").select("doc_id", "place", "source", "there")
-        .repartition("doc_id").sortWithinPartitions("doc_id", "place")
-        .mapInArrow(_stretches, "doc_id long, source long, begin int, windows int"), "passages")
+        found.join(first, "hash").where("doc_id > source").select("doc_id", "row", "place", "source", "source_row", "there")
+        .repartition("doc_id").sortWithinPartitions("doc_id", "row", "place")
+        .mapInArrow(_stretches, "doc_id long, source long, source_row int, begin int, windows int"), "passages")
 
     n = passages.agg(F.sum(F.col("windows") + window - 1)).first()[0] or 0
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(n // WORDS_PER_SHARD + docs.sparkSession.sparkContext.defaultParallelism))
-    cuts = passages.select(shard.alias("shard"), F.col("source").alias("doc_id"), "begin", "windows").distinct()
-    cuts = cuts.groupBy("shard", "doc_id").agg(F.collect_list(F.struct("begin", "windows")).alias("cuts"))
-    texts = suspects.select("doc_id", "text")
-    phrases = cuts.join(texts, "doc_id").select("shard", "doc_id", "text", "cuts").mapInArrow(
+    cuts = passages.select(shard.alias("shard"), F.col("source").alias("doc_id"), F.col("source_row").alias("row"),
+                           "begin", "windows").distinct()
+    cuts = cuts.groupBy("shard", "doc_id", "row").agg(F.collect_list(F.struct("begin", "windows")).alias("cuts"))
+    texts = suspects.select("doc_id", "text", "row")
+    phrases = cuts.join(texts, ["doc_id", "row"]).select("shard", "doc_id", "text", "cuts").mapInArrow(
         lambda b: _cut(b, window), "shard long, source long, text string")
     targets = texts.join(passages.select("doc_id").distinct(), "doc_id")
     search = phrases.select("shard", F.lit(None).cast("long").alias("doc_id"), "source", "text").union(

@@ -77,6 +77,15 @@ def test_repeated_passages(docs, rows):
     assert answers(found, "doc_id", "n_words", "n_removed", "kept_sha256") == sorted(want)
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    text = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    rows = [(1, text(0, 200)), (1, text(300, 420)), (2, text(20, 90)), (2, text(310, 380) + " end"), (2, "short"), (2, None),
+            (3, text(0, 200)), (None, text(0, 200))]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found.collect()) == [
+        (0, 200, 0), (1, 120, 0), (1, 200, 0), (2, 0, 0), (2, 1, 0), (2, 70, 70), (2, 71, 70), (3, 200, 200)]
+
+
 @pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 300])
 def test_near_duplicates(docs, rows, monkeypatch, block):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
@@ -183,6 +192,69 @@ def test_mix_meets_targets(spark):
         assert abs(sum(r.taken for r in got if r.sources == [s.source]) - s.target) <= 1
 
 
+def test_digests_are_merged_in_order(spark, rows):
+    many = spark.createDataFrame([(i % 7 or None, f"text {i % 50}") for i in range(900)], "doc_id long, text string").repartition(40)
+    found = exact_dedup.exact_duplicates(many)
+    assert {(r.keep_id, r.group_size) for r in found.collect()} == {(1, 18)}
+    merged = exact_dedup.merge_runs(many.selectExpr("pmod(doc_id, 4) as run", "text as digest", "0 as n_bytes", "doc_id", "1L as n"), 1)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2 and "Aggregate" not in plan
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    """Documents made up here: ordinary ones, copies, near copies, repeated and missing ids, and columns of the stages' own names."""
+    draw = random.Random(8)
+    words = {"en": "the cat sleeps near an open window while rain falls on quiet streets and children read old books".split(),
+             "de": "die katze schläft neben dem offenen fenster während regen auf stille straßen fällt und kinder bücher lesen".split()}
+    text = lambda lang: " ".join(draw.choice(words[lang]) for _ in range(60))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["en", "de"] * 30)]
+    rows += [(100, rows[3][1], "de"), (101, rows[3][1].replace(" ", "  "), "de"), (102, rows[4][1] + " more", "en")]
+    odd = "#### 0101 %%%% 9999 &&&&"
+    rows += [(200, "\x01\x02 ~~ {}[] |||" + odd, None), (7, "zz\x07qq\x07zz " * 30, None), (7, text("de"), "de"), (None, text("en"), "en"),
+             (None, rows[5][1], "de"), (103, None, "en"), (104, "", None)]
+    docs = spark.createDataFrame([(i, t, x, "s", "own digest", 5) for i, t, x in rows],
+                                 "doc_id long, text string, lang string, source string, digest string, row_id int")
+    return docs, rows
+
+
+def test_pipeline_tells_rows_apart_that_share_an_id(spark, tmp_path, corpus):
+    docs, rows = corpus
+    spark.createDataFrame([(1, "http://a.example/1", "<html>")], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    texts = lambda df: collections.Counter((r.doc_id, r.text) for r in df.collect())
+    start = texts(docs)
+    found = corpus_pipeline.in_known_language(spark, docs, str(tmp_path))
+    known = texts(found)
+    assert found.columns == docs.columns and {r.digest for r in found.collect()} == {"own digest"}
+    lost = start - known
+    assert all(t is None or not t.strip() or "~~" in t or "\x07" in t for _, t in lost) and (103, None) in lost
+
+    exact = texts(corpus_pipeline.without_exact_copies(spark, docs.union(docs.where("doc_id = 9")), ""))
+    assert start - exact == collections.Counter([(i, t) for i, t, _ in rows if i in (100, 101, 104) or i is None and t == rows[5][1]])
+    assert not exact - start
+
+    near = texts(corpus_pipeline.without_near_copies(spark, docs, ""))
+    assert sorted(i or 0 for i, _ in start - near) == [0, 100, 101, 102]
+
+
+def test_pipeline_from_documents_to_tokens(spark, tmp_path, corpus):
+    docs, rows = corpus
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "http://a.example/1", "<html>")], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id for r in found}
+    assert {0, 1, 2, 6, 7} <= ids and not ids & {100, 101, 102, 103, 104}
+    coder = byte_pairs.BytePairs(byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)))
+    texts = {t for _, t, _ in rows}
+    assert all(coder.decode(np.array(r.ids)).tobytes().decode() in texts for r in found)
+    none = tmp_path / "none"
+    docs.where("false").write.parquet(str(none / "documents.parquet"))
+    spark.read.parquet(str(tmp_path / "pages.parquet")).where("false").write.parquet(str(none / "pages.parquet"))
+    assert corpus_pipeline.run(spark, str(none)).count() == 0
+
+
 def test_mixed_documents_need_no_id_of_their_own(spark):
     rows = [(None, f"no id {i}", "s") for i in range(20)] + [(7, "same id", "s"), (7, "same id but longer", "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
