@@ -17,7 +17,7 @@ from courtline.config import PATTERN_COLUMNS, SURFACES
 from courtline.functions import names as fn
 from courtline.operators import history, pairs, quality, records, requests, sketches
 from courtline.plans import features as feat
-from courtline.plans import curate, forecasts, merge, predict
+from courtline.plans import curate, forecasts, merge, players, predict
 from courtline.session import cut_lineage, scratch_path
 from courtline.sources import model_store
 from courtline.sources.matches import ingest_matches as ingest
@@ -288,6 +288,31 @@ def forecast_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.forecast_all_pairs(spark, pre_match_features(spark, folder), scratch_path(spark, "forecasts"))
 
 
+def calibrate_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-pairs forecasts of matches since 2020, as stated and as corrected by how 2020 and 2021 came out."""
+    return forecasts.calibrate_forecasts(spark, pre_match_features(spark, folder), scratch_path(spark, "calibration"))
+
+
+def winning_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's longest run of wins and the run they are on."""
+    return players.winning_streaks(curate.curate_matches(read_matches(spark, folder))[0])
+
+
+def common_opponents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two players compared through the opponents that both have played."""
+    return players.common_opponents(curate.curate_matches(read_matches(spark, folder))[0])
+
+
+def misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Player names that are probably slips for a more common name."""
+    return players.misspelt_names(read_matches(spark, folder))
+
+
+def identify_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The players of every match, from ids and names together."""
+    return players.identify_players(read_matches(spark, folder))
+
+
 def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """One rating per player from all results at once."""
     return forecasts.player_ratings(read_matches(spark, folder))

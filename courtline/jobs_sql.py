@@ -372,3 +372,27 @@ SELECT v.match_id, v.player_1, v.player_2, v.surface, v.tourney_date, v.label, v
        x.bf AS bp_faced_1, y.bf AS bp_faced_2, v.age_1, v.age_2
 FROM v JOIN h2 USING (match_id) JOIN pm x ON x.player = v.player_1 AND x.d = v.tourney_date
 JOIN pm y ON y.player = v.player_2 AND y.d = v.tourney_date"""
+
+# Curated matches from each player's side.
+_SIDES = CURATE_MATCHES.replace("\nSELECT min(match_id)", "\n, once AS (SELECT min(match_id)", 1) + """)
+, sides AS (
+  SELECT match_id, tourney_date, winner_name AS player, loser_name AS other, 1 AS won FROM once
+  UNION ALL SELECT match_id, tourney_date, loser_name, winner_name, 0 FROM once)"""
+
+WINNING_STREAKS = _SIDES + """
+, o AS (SELECT *, row_number() OVER w AS k, sum(1 - won) OVER w AS run FROM sides
+        WINDOW w AS (PARTITION BY player ORDER BY tourney_date NULLS LAST, match_id))
+, runs AS (SELECT player, run, count(*) AS n, min(k) AS a, max(k) AS z FROM o WHERE won = 1 GROUP BY player, run)
+, best AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY player ORDER BY n DESC, a) = 1)
+, every AS (SELECT player, count(*) AS matches FROM o GROUP BY player)
+SELECT player, matches, coalesce(n, 0) AS longest, f.match_id AS first_match_id, l.match_id AS last_match_id,
+       coalesce((SELECT r.n FROM runs r WHERE r.player = every.player AND r.z = matches), 0) AS current
+FROM every LEFT JOIN best USING (player) LEFT JOIN o f ON f.player = every.player AND f.k = a
+LEFT JOIN o l ON l.player = every.player AND l.k = z"""
+
+COMMON_OPPONENTS = _SIDES + """
+, met AS (SELECT player, other, count(*) AS n, avg(won) AS share FROM sides GROUP BY player, other)
+SELECT x.player AS player_1, y.player AS player_2, count(*) AS opponents, avg(x.share) AS share_1, avg(y.share) AS share_2,
+       coalesce((SELECT n FROM met m WHERE m.player = x.player AND m.other = y.player), 0) AS meetings
+FROM met x JOIN met y ON x.other = y.other AND x.player < y.player
+GROUP BY x.player, y.player"""

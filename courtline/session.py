@@ -40,6 +40,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it from there.
+
+    Later stages start from these files, so a lost executor costs no more than
+    its own tasks.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so later stages restart from it."""
     shared_dir(df.sparkSession)
@@ -58,6 +69,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, target = _hadoop(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(target) if status.isDirectory()]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a file and not a folder or a pattern."""
     fs, target = _hadoop(spark, path)

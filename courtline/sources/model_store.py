@@ -1,13 +1,17 @@
 """The model store: stored head-to-head models, one row per saved version.
 
-A store is a folder of complete snapshots. Each save writes a new snapshot
-folder holding the whole store after the save, then writes a small pointer
-file naming it. Readers follow the pointer, so they never see a partly
-written store, and a failed save leaves the previous snapshot current.
+A store is a base folder with one version of every key and folders of changes
+on top. A save writes only its own models, as one more change, and then a small
+pointer file that names the base and all changes: the snapshot after the save.
+Readers follow the pointer and merge what it names, so they never see a partly
+written store, and a failed save leaves the previous snapshot current. After
+MAX_CHANGES changes a save writes everything into a new base.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +19,10 @@ from courtline.config import MODEL_KEY, MODEL_SCHEMA
 from courtline.functions.names import model_key
 from courtline.session import path_exists
 from courtline.sources.matches import SourceError, check_columns, read_parquet
-from courtline.sources.snapshots import POINTER, current_version, write_version
+from courtline.sources.snapshots import POINTER, current_layers, new_layer, set_layers
+
+#: Changes on top of the base that readers have to merge, at most.
+MAX_CHANGES = 16
 
 
 def check_model_schema(df: DataFrame) -> None:
@@ -59,38 +66,44 @@ def version_history(models: DataFrame) -> DataFrame:
         "is_current": F.lead("model_id").over(order).isNull()})
 
 
-def store_snapshot(spark: SparkSession, store: str) -> str | None:
-    """Path of the store's current snapshot, or None for an empty store."""
-    return current_version(spark, store)
-
-
 def load_models(spark: SparkSession, store: str) -> DataFrame:
-    """Read the current snapshot of a model store (empty when nothing was saved)."""
-    snap = store_snapshot(spark, store)
-    if snap is None:
+    """The current version of every key in a model store (empty when nothing was saved)."""
+    layers = [read_models(spark, f"{store}/{name}") for name in current_layers(spark, store)]
+    if not layers:
         return spark.createDataFrame([], MODEL_SCHEMA)
-    return read_models(spark, snap)
+    base, changes = layers[0], layers[1:]
+    return upsert_models(base, reduce(DataFrame.unionByName, changes)) if changes else base
 
 
 def upsert_models(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """The store after saving ``new``: newest version per key, other keys untouched."""
+    """One model per key after saving ``new`` into ``existing``, which has one per key.
+
+    Only keys with new versions are compared; the other models pass through
+    without a shuffle when the new keys are few.
+    """
     cols = [f.name for f in MODEL_SCHEMA.fields]
-    return current_models(existing.select(cols).unionByName(new.select(cols)))
+    existing, new = existing.select(cols), new.select(cols)
+    keys = new.select(*MODEL_KEY).distinct()
+    touched = existing.join(keys, list(MODEL_KEY), "left_semi").select(cols)
+    return existing.join(keys, list(MODEL_KEY), "left_anti").select(cols).unionByName(
+        current_models(touched.unionByName(new)))
 
 
-def save_models(spark: SparkSession, new: DataFrame, store: str) -> str:
-    """Upsert model versions into the store as a new complete snapshot; return its path.
+def save_models(spark: SparkSession, new: DataFrame, store: str, max_changes: int = MAX_CHANGES) -> str:
+    """Upsert model versions into the store; return the path of the folder written.
 
     ``new`` must have the stored model columns. Keys compare exactly. A save
     never removes another key, and saving the same rows again leaves the
-    store unchanged.
+    models in the store unchanged.
     """
     check_model_schema(new)
-    snap = store_snapshot(spark, store)
-    base = read_models(spark, snap) if snap else spark.createDataFrame([], MODEL_SCHEMA)
-    merged = upsert_models(base, new)
-    # Clustered by key so each snapshot file holds whole keys and reads stay balanced.
-    return write_version(spark, merged, store, cluster_by=MODEL_KEY)
+    layers = current_layers(spark, store)
+    compact = len(layers) > max_changes
+    rows = upsert_models(load_models(spark, store), new) if compact else current_models(new)
+    name = new_layer("change" if layers and not compact else "base")
+    rows.write.mode("errorifexists").parquet(f"{store}/{name}")
+    set_layers(spark, store, [name] if compact else [*layers, name])
+    return f"{store}/{name}"
 
 
 def with_model_key(models: DataFrame) -> DataFrame:
@@ -103,5 +116,5 @@ def store_exists(spark: SparkSession, store: str) -> bool:
 
 __all__ = [
     "SourceError", "check_model_schema", "current_models", "load_models", "read_models",
-    "save_models", "store_snapshot", "upsert_models", "version_history", "with_model_key",
+    "save_models", "upsert_models", "version_history", "with_model_key",
 ]

@@ -34,6 +34,7 @@ CASES = {
     "curate_matches": jobs_sql.CURATE_MATCHES, "store_history": jobs_sql.STORE_HISTORY,
     "feed_touched_pairs": jobs_sql.FEED_TOUCHED_PAIRS,
     "pre_match_features": jobs_sql.PRE_MATCH_FEATURES,
+    "winning_streaks": jobs_sql.WINNING_STREAKS, "common_opponents": jobs_sql.COMMON_OPPONENTS,
 }
 
 

@@ -9,6 +9,7 @@ from courtline.config import MODEL_SCHEMA
 from courtline.plans import predict
 from courtline.session import read_text, write_text
 from courtline.sources import model_store
+from courtline.sources.snapshots import current_layers, unused_folders
 
 
 def model_row(mid, p1, surface, when, base=0.5):
@@ -31,6 +32,18 @@ def test_save_keeps_newest_and_other_keys(spark, scratch):
     assert again == got
 
 
+def test_a_save_writes_its_own_models_only(spark, scratch):
+    store, want = f"{scratch}/store", {}
+    for turn in range(6):
+        rows = [model_row(10 * turn + k, f"p{(turn + k) % 4}", "clay", 1 + turn, turn / 10) for k in range(2)]
+        path = model_store.save_models(spark, spark.createDataFrame(rows, MODEL_SCHEMA), store, max_changes=3)
+        want.update({r[1]: r[0] for r in rows})
+        assert {r.player_1: r.model_id for r in model_store.load_models(spark, store).collect()} == want
+        # The fifth save gathers everything in a new base.
+        assert spark.read.parquet(path).count() == (len(want) if turn == 4 else 2)
+    assert len(current_layers(spark, store)) == 2 and len(unused_folders(spark, store)) == 4
+
+
 def test_ties_on_save_time_take_highest_id(spark, scratch):
     store = f"{scratch}/store"
     rows = spark.createDataFrame([model_row(7, "a", "hard", 3), model_row(9, "a", "hard", 3)], MODEL_SCHEMA)

@@ -1,11 +1,17 @@
 """Streams give the batch answer whatever the batch sizes, and survive stops and restarts."""
 
+import datetime
 import os
+import re
 
 import pyarrow.parquet as pq
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from courtline import jobs, jobs_sql
+from courtline.config import MATCH_SCHEMA
+from courtline.sources import match_table
+from courtline.sources.match_table import MatchTable
+from courtline.sources.snapshots import unused_folders
 from courtline.streaming import feed
 
 
@@ -84,13 +90,40 @@ def test_late_older_version_and_redone_batch_change_nothing(spark, small, scratc
     newer = row.selectExpr("* except (surface)", "'Hard' as surface").select(*schema.fieldNames())
     older = row.selectExpr("* except (surface, ingested_at)", "'Grass' as surface",
                            "ingested_at - interval 1 hour as ingested_at").select(*schema.fieldNames())
-    overlay = feed.Overlay(spark, os.path.join(scratch, "state"), schema)
-    assert overlay.apply(newer, 0)[0].count() == 1
-    again, before = overlay.apply(newer, 0)  # stopped before the stream noted the batch
+    table = MatchTable(spark, os.path.join(scratch, "state"), matches.schema)
+    table.create(matches.join(row, "match_id", "left_anti"))
+    assert table.apply(newer, 0)[0].count() == 1
+    again, before = table.apply(newer, 0)  # stopped before the stream noted the batch
     assert again.count() == 1 and before.count() == 0
-    assert overlay.apply(older, 1)[0].count() == 0
-    assert [r.surface for r in overlay.read().collect()] == ["Hard"]
-    assert overlay.apply(newer, 0) is None
+    assert table.apply(older, 1)[0].count() == 0
+    one = row.select("match_id").first()[0]
+    assert [r.surface for r in table.read().where(f"match_id = {one}").collect()] == ["Hard"]
+    assert table.apply(newer, 0) is None
+
+
+def test_matches_that_change_players_move(spark, scratch, monkeypatch):
+    """Made-up corrections send matches to another pair and back; each version is seen under its own pair alone."""
+    monkeypatch.setattr(match_table, "MAX_CHANGES", 3)
+    rows = [{"match_id": i * 700_000, "winner_name": "Ana" if i % 2 else "ANA", "loser_name": f"p{i % 9}"} for i in range(40)]
+    table = MatchTable(spark, os.path.join(scratch, "table"), MATCH_SCHEMA, buckets=8)
+    table.create(spark.createDataFrame(rows, MATCH_SCHEMA))
+    want = {r["match_id"]: r["loser_name"] for r in rows}
+    schema = feed.feed_schema(MATCH_SCHEMA)
+    for turn in range(7):
+        news = {i * 700_000: f"p{(i + turn) % 9}" if turn % 2 else f"p{i % 9}" for i in range(turn, 45, 3)}
+        batch = [{"match_id": i, "winner_name": "ana", "loser_name": name, "ingested_at": datetime.datetime(2024, 1, 1 + turn)}
+                 for i, name in news.items()]
+        now, before = table.apply(spark.createDataFrame(batch, schema), turn)
+        assert {r.match_id: r.loser_name for r in now.collect()} == news
+        assert {r.match_id: r.loser_name for r in before.collect()} == {i: want[i] for i in news if i in want}
+        want.update(news)
+    assert sorted((r.match_id, r.loser_name) for r in table.read().collect()) == sorted(want.items())
+    pair = spark.createDataFrame([("ana", "p4")], "player_1 string, player_2 string")
+    found = table.read(table.buckets_of(pair))
+    assert sorted(r.match_id for r in found.where("loser_name = 'p4'").collect()) == sorted(i for i, n in want.items() if n == "p4")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ (IN|=)", plan)
+    assert len(unused_folders(spark, table.root)) >= 3
 
 
 def test_a_batch_repeated_after_a_stop_counts_once(spark, small, scratch):
