@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from heapq import heappop, heapreplace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,45 +43,61 @@ def route(patterns: Sequence[tuple[Sequence[int], int]], quotas: Sequence[float]
     left, which may take a pattern over from another source that then turns
     to a pattern of its own. What no path can carry stays unfilled.
     """
-    flow: list[dict[int, int]] = [{} for _ in patterns]
-    load, members = [0] * len(patterns), [[] for _ in quotas]
-    for p, (sources, _) in enumerate(patterns):
-        for s in sources:
-            members[s].append(p)
+    load, flow = [0] * len(patterns), [dict.fromkeys(sources, 0) for sources, _ in patterns]
+    # Each source's patterns, those taken least often first; and those that it could take over, by who has them.
+    open_: list[list[tuple[int, int]]] = [[] for _ in quotas]
+    held: list[dict[int, dict[int, None]]] = [{} for _ in quotas]
+    for p, (sources, words) in enumerate(patterns):
+        for s in sources if words else ():
+            open_[s].append((0, p))
+
+    def cheapest(s: int) -> tuple[int, int] | None:
+        """The source's pattern with the fewest passes so far, and these."""
+        while open_[s]:
+            done, p = open_[s][0]
+            now = load[p] // patterns[p][1]
+            if now == done:
+                return done, p
+            # Passes only grow, so an outdated entry is too low and comes up here in time.
+            heappop(open_[s]) if now >= passes else heapreplace(open_[s], (now, p))
+        return None
+
+    def change(p: int, s: int, amount: int) -> None:
+        before = flow[p][s]
+        flow[p][s] += amount
+        if bool(before) != bool(flow[p][s]):
+            for other in patterns[p][0]:
+                if other != s:
+                    own = held[other].setdefault(s, {})
+                    own.pop(p) if before else own.setdefault(p)
+
     for start, quota in enumerate(quotas):
         need = round(quota)
         while need > 0:
-            # Breadth first over sources; a path's cost is that of the next pass over its last pattern.
-            came, queue, best = {start: None}, deque([start]), None
-            reached = set()
-            while queue:
+            # Breadth first over sources; a path costs what the next pass over its last pattern does.
+            came: dict[int, tuple[int, int] | None] = {start: None}
+            queue, best = deque([start]), None
+            while queue and (best is None or best[0]):
                 s = queue.popleft()
-                for p in members[s]:
-                    if p in reached:
-                        continue
-                    reached.add(p)
-                    words = patterns[p][1]
-                    if load[p] < passes * words and (best is None or load[p] // words < best[0]):
-                        best = (load[p] // words, p, s)
-                    for other, sent in flow[p].items():
-                        if sent and other not in came:
-                            came[other] = (s, p)
-                            queue.append(other)
+                if (found := cheapest(s)) and (best is None or found[0] < best[0]):
+                    best = (*found, s)
+                for other, own in held[s].items():
+                    if own and other not in came:
+                        came[other] = (s, next(iter(own)))
+                        queue.append(other)
             if best is None:
                 break
-            done, p, s = best
-            amount, path = min(need, (done + 1) * patterns[p][1] - load[p]), []
-            end = s
-            while came[end] is not None:
-                before, through = came[end]
-                amount = min(amount, flow[through][end])
-                path.append((end, before, through))
-                end = before
-            flow[p][s] = flow[p].get(s, 0) + amount
+            done, p, end = best
+            amount, path, at = min(need, (done + 1) * patterns[p][1] - load[p]), [], end
+            while (step := came[at]) is not None:
+                amount = min(amount, flow[step[1]][at])
+                path.append((at, *step))
+                at = step[0]
             load[p] += amount
-            for end, before, through in path:
-                flow[through][end] -= amount
-                flow[through][before] = flow[through].get(before, 0) + amount
+            change(p, end, amount)
+            for at, before, through in path:
+                change(through, at, -amount)
+                change(through, before, amount)
             need -= amount
     return load
 

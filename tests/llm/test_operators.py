@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -179,6 +180,34 @@ def test_fingerprints(docs, rows):
     assert not want
 
 
+def cheapest_mix(patterns, quotas, passes):
+    """Try every way to hand out words: the fewest left missing, then the least repetition."""
+    best = {tuple(quotas): 0}
+    for sources, words in patterns:
+        new = {}
+        for left, cost in best.items():
+            for parts in itertools.product(*[range(left[s] + 1) for s in sources]):
+                n = sum(parts)
+                if n <= passes * words:
+                    now = list(left)
+                    for s, part in zip(sources, parts):
+                        now[s] -= part
+                    total = cost + sum(max(0, n - k * words) for k in range(1, passes))
+                    new[tuple(now)] = min(new.get(tuple(now), total), total)
+        best = new
+    return min((sum(left), cost) for left, cost in best.items())
+
+
+def test_words_are_routed_at_the_least_cost():
+    draw = random.Random(6)
+    for _ in range(300):
+        quotas = [draw.randint(0, 5) for _ in range(3)]
+        patterns = [(sorted(draw.sample(range(3), draw.randint(1, 3))), draw.randint(0, 3)) for _ in range(4)]
+        load = source_mix.route(patterns, quotas, 3)
+        cost = sum(max(0, n - k * words) for n, (_, words) in zip(load, patterns) for k in (1, 2))
+        assert (sum(quotas) - sum(load), cost) == cheapest_mix(patterns, quotas, 3), (patterns, quotas)
+
+
 def test_mix_meets_targets(spark):
     assert source_mix.targets([100, 10, 50], [3, 1, 2], 1.5, 2) == [132.0, 20.0, 88.0]
     # The shared documents go to the source that has too few of its own.
