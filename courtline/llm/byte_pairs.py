@@ -20,8 +20,8 @@ from courtline.session import ship_task_code
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded words that a task remembers, about 60 MB; beyond, it keeps those that came up again.
-REMEMBERED = 250_000
+#: Encoded words that a task remembers, about 120 MB; beyond, it keeps those that came up again.
+REMEMBERED = 500_000
 
 _SPREAD, _STEP = 0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15
 # Any white space or separator next to a space; such texts are split by the full pattern.
@@ -139,14 +139,17 @@ class BytePairs:
 
     def _learn(self, new: list[str]) -> None:
         """Encode words, and remember them and the pre-tokens they consist of."""
-        cut = [self.split.findall(word) for word in new]
-        tokens = list({token for own in cut for token in own}.difference(self.words))
+        # Most words are ASCII letters after a space: one pre-token, which needs no pattern.
+        tokens = {word for word in new if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha())}
+        cut = {word: self.split.findall(word) for word in new if word not in tokens}
+        tokens = list(tokens.union(*cut.values()).difference(self.words))
         if tokens:
             raw = [token.encode() for token in tokens]
             for token, own, place in zip(tokens, raw, self.places.candidates(_hash_all(raw)).tolist()):
                 known, rank = self.known[place]
                 self.words[token] = array("i", [rank] if known == own else self.merge(own)).tobytes()
-        self.words.update([(word, b"".join([self.words[token] for token in own])) for word, own in zip(new, cut)])
+        for word, own in cut.items():
+            self.words[word] = b"".join([self.words[token] for token in own])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as 32-bit numbers in a row.
