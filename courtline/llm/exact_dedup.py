@@ -39,8 +39,9 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = batch.column(column)
             new[1:] |= pc.not_equal(own[1:], own[:-1]).to_numpy(zero_copy_only=False)
         at = np.flatnonzero(new)
-        out = batch.take(pa.array(at)).set_column(
-            batch.schema.get_field_index("n"), "n", pa.array(np.add.reduceat(np.asarray(batch.column("n")), at)))
+        sums = pa.array(np.add.reduceat(np.asarray(batch.column("n")), at))
+        out = pa.RecordBatch.from_arrays(
+            [sums if name == "n" else batch.column(name).take(pa.array(at)) for name in batch.schema.names], schema=batch.schema)
         yield out[:-1]
         last = out[-1:]
     if last is not None:

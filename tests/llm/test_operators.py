@@ -221,10 +221,17 @@ def test_mix_meets_targets(spark):
         assert abs(sum(r.taken for r in got if r.sources == [s.source]) - s.target) <= 1
 
 
-def test_digests_are_merged_in_order(spark, rows):
+def test_digests_are_merged_in_order(spark):
+    # Equal digests then lie in several batches of a task.
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4")
     many = spark.createDataFrame([(i % 7 or None, f"text {i % 50}") for i in range(900)], "doc_id long, text string").repartition(40)
-    found = exact_dedup.exact_duplicates(many)
-    assert {(r.keep_id, r.group_size) for r in found.collect()} == {(1, 18)}
+    try:
+        found = exact_dedup.exact_duplicates(many).collect()
+        assert {(r.keep_id, r.group_size) for r in found} == {(1, 18)}
+    finally:
+        spark.conf.set(size, before)
     merged = exact_dedup.merge_runs(many.selectExpr("pmod(doc_id, 4) as run", "text as digest", "0 as n_bytes", "doc_id", "1L as n"), 1)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 2 and "Aggregate" not in plan
