@@ -17,7 +17,7 @@ from courtline.config import PATTERN_COLUMNS, SURFACES
 from courtline.functions import names as fn
 from courtline.operators import history, pairs, quality, records, requests, sketches
 from courtline.plans import features as feat
-from courtline.plans import curate, forecasts, merge, players, predict
+from courtline.plans import audit, curate, forecasts, merge, players, predict
 from courtline.session import cut_lineage, scratch_path
 from courtline.sources import model_store
 from courtline.sources.matches import ingest_matches as ingest
@@ -352,10 +352,10 @@ def history_index(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pair_index, groups
 
 
-def head_to_head_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The surface record of every requested pair, with a status where there is none."""
-    expanded = requests.expand_requests(read_requests(spark, folder))
-    pair_index, groups = history_index(labelled_matches(spark, folder))
+def records_of_requests(asked: DataFrame, matches: DataFrame) -> DataFrame:
+    """The surface record of every requested pair over a match table, with a status where there is none."""
+    expanded = requests.expand_requests(asked)
+    pair_index, groups = history_index(pairs.canonical_pair(matches))
     answered = requests.request_status(expanded, pair_index, groups,
                                        carry=("meetings", "wins_1", "wins_2"))
     ok = F.col("status") == "ok"
@@ -364,6 +364,11 @@ def head_to_head_requests(spark: SparkSession, folder: str) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in ("meetings", "wins_1", "wins_2")])
 
 
+def head_to_head_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The surface record of every requested pair, with a status where there is none."""
+    return records_of_requests(read_requests(spark, folder), read_matches(spark, folder))
+
+
 # ---------------------------------------------------------------- stored models
 
 def read_saved_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -569,6 +574,23 @@ def incremental_retrain(spark: SparkSession, folder: str) -> DataFrame:
                       "n_rows", "pos_weight", "base_prob", "trees")
 
 
+# ---------------------------------------------------------------- audits
+
+def records_when_asked(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request with the surface records as the match table stood when it was asked."""
+    return audit.records_when_asked(read_requests(spark, folder), read_matches(spark, folder), read_feed(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the features of the feed's new matches differ from those the models learned from."""
+    return audit.feature_drift(read_raw(spark, folder), read_feed(spark, folder))
+
+
+def explain_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature moves each stored default-profile forecast."""
+    return audit.explain_forecasts(read_matches(spark, folder), read_saved_models(spark, folder))
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_match_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -396,3 +396,57 @@ SELECT x.player AS player_1, y.player AS player_2, count(*) AS opponents, avg(x.
        coalesce((SELECT n FROM met m WHERE m.player = x.player AND m.other = y.player), 0) AS meetings
 FROM met x JOIN met y ON x.other = y.other AND x.player < y.player
 GROUP BY x.player, y.player"""
+
+# Each match version holds from its arrival to the next one's; stored matches hold from the start.
+RECORDS_WHEN_ASKED = "WITH x AS (SELECT 1)" + _REQUESTS + """
+, v0 AS (
+  SELECT m.match_id, surface, winner_name, loser_name, NULL AS since, f.until FROM matches m
+  LEFT JOIN (SELECT match_id, min(ingested_at) AS until FROM match_feed GROUP BY match_id) f USING (match_id)
+  UNION ALL
+  SELECT *, lead(since) OVER (PARTITION BY match_id ORDER BY since) FROM (
+    SELECT DISTINCT match_id, surface, winner_name, loser_name, ingested_at AS since FROM match_feed)
+), v AS (
+  SELECT lower(surface) AS surface, since, until, lower(winner_name) AS w,
+         least(lower(winner_name), lower(loser_name)) AS player_1, greatest(lower(winner_name), lower(loser_name)) AS player_2
+  FROM v0 WHERE winner_name IS NOT NULL AND loser_name IS NOT NULL
+), held AS (
+  SELECT q.request_id, v.surface, v.w = v.player_1 AS won FROM matchup_requests q
+  JOIN rs ON rs.request_id = q.request_id AND rs.valid
+  JOIN v ON v.player_1 = rs.player_1 AND v.player_2 = rs.player_2
+   AND (since IS NULL OR since <= requested_at) AND (until IS NULL OR requested_at < until)
+), g AS (
+  SELECT request_id, surface, count(*) AS meetings, count(*) FILTER (won) AS wins_1, count(*) FILTER (NOT won) AS wins_2
+  FROM held GROUP BY request_id, surface
+)
+SELECT rx.request_id, rx.surface, rx.player_1, rx.player_2,
+  CASE WHEN NOT rx.valid THEN 'invalid_request'
+       WHEN rx.request_id NOT IN (SELECT request_id FROM held) THEN 'no_pair_history'
+       WHEN g.meetings IS NULL THEN 'no_surface_history' ELSE 'ok' END AS status, meetings, wins_1, wins_2
+FROM rx LEFT JOIN g USING (request_id, surface)"""
+
+_FEATURE_NAMES = _FEATURE_LIST.split("label, ")[1].replace("\n", "").replace(" ", "").split(",")
+_FEATURE_VALUES = f"""surface, unnest({_FEATURE_NAMES}) AS feature,
+  unnest([{", ".join(f"CAST({name} AS DOUBLE)" for name in _FEATURE_NAMES)}]) AS value"""
+
+FEATURE_DRIFT = f"""
+WITH v AS (
+  SELECT {_FEATURE_VALUES}, 0 AS new FROM ({MATCH_FEATURES_FULL})
+  WHERE player_1 <> '' AND player_2 <> '' AND player_1 <> player_2
+  UNION ALL
+  SELECT {_FEATURE_VALUES}, 1 AS new FROM ({STREAM_MATCH_FEATURES})
+  WHERE player_1 <> '' AND player_2 <> '' AND player_1 <> player_2 AND match_id NOT IN (SELECT match_id FROM matches)
+), d AS (
+  SELECT surface, feature, max(abs(o / nullif(o_all, 0) - n / nullif(n_all, 0))) AS distance FROM (
+    SELECT surface, feature, sum(1 - new) OVER upto AS o, sum(new) OVER upto AS n,
+           sum(1 - new) OVER whole AS o_all, sum(new) OVER whole AS n_all
+    FROM v WHERE value IS NOT NULL
+    WINDOW upto AS (PARTITION BY surface, feature ORDER BY value), whole AS (PARTITION BY surface, feature))
+  GROUP BY surface, feature
+)
+SELECT s.surface, f.feature, count(*) FILTER (new = 0) AS old_rows, count(*) FILTER (new = 1) AS new_rows,
+  count(*) FILTER (new = 0 AND value IS NULL) AS old_missing, count(*) FILTER (new = 1 AND value IS NULL) AS new_missing,
+  any_value(distance) AS distance
+FROM (VALUES ('clay'), ('grass'), ('hard')) s(surface) CROSS JOIN (SELECT unnest({_FEATURE_NAMES}) AS feature) f
+LEFT JOIN v ON v.surface = s.surface AND v.feature = f.feature
+LEFT JOIN d ON d.surface = s.surface AND d.feature = f.feature
+GROUP BY s.surface, f.feature"""

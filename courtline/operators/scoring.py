@@ -79,6 +79,59 @@ def margin_sum(trees: Column, feats: Column) -> Column:
                        lambda acc, t: acc + F.coalesce(_leaf_value(t, feats), F.lit(0.0)))
 
 
+def _reachable_leaves(tree: Column, feats: Column) -> Column:
+    """The leaves a row can reach in one tree while some of its features are still hidden.
+
+    A hidden feature counts as missing. Each leaf comes with two bit sets: the
+    features that must be ``shown`` and those that must be ``hidden`` to get there.
+    """
+    nodes = tree["nodes"]
+    bits = F.array(*[F.lit(1 << i) for i in range(len(FEATURES))])
+
+    def place(node, shown, hidden):
+        return F.struct(node.alias("node"), shown.alias("shown"), hidden.alias("hidden"))
+
+    def below(at):
+        nd = F.get(nodes, at["node"])
+        v, bit = F.get(feats, nd["feature"]), F.get(bits, nd["feature"])
+        if_hidden = F.when(nd["missing_left"], nd["left"]).otherwise(nd["right"])
+        if_shown = F.when(v.isNull(), if_hidden).when(v < nd["threshold"], nd["left"]).otherwise(nd["right"])
+        both = F.array(place(if_shown, at["shown"].bitwiseOR(bit), at["hidden"]),
+                       place(if_hidden, at["shown"], at["hidden"].bitwiseOR(bit)))
+        return (F.when(nd["feature"] == -1, F.array(at))
+                .when(if_shown == if_hidden, F.array(place(if_shown, at["shown"], at["hidden"])))
+                .otherwise(F.filter(both, lambda p: p["shown"].bitwiseAND(p["hidden"]) == 0)))
+
+    steps = F.sequence(F.lit(1), F.greatest(F.lit(1), tree["depth"]))
+    ends = F.aggregate(steps, F.array(place(F.lit(0), F.lit(0), F.lit(0))),
+                       lambda level, _: F.flatten(F.transform(level, below)))
+    return F.transform(ends, lambda p: F.struct(
+        F.coalesce(F.get(nodes, p["node"])["value"], F.lit(0.0)).alias("value"), p["shown"].alias("shown"), p["hidden"].alias("hidden")))
+
+
+def contributions(trees: Column, feats: Column) -> Column:
+    """Each feature's Shapley value: what showing it adds to the sum of leaves, averaged over all orders.
+
+    A leaf that needs ``s`` features shown and ``h`` hidden is reached in an
+    order when all of the first come before all of the second. So showing a
+    feature of the first set leads to it in (s-1)! h! / (s+h)! of the orders,
+    and one of the second leads away from it in s! (h-1)! / (s+h)!. No order
+    has to be tried.
+    """
+    leaves = F.flatten(F.transform(trees, lambda t: _reachable_leaves(t, feats)))
+    bits = F.array(*[F.lit(1 << i) for i in range(len(FEATURES))])
+
+    def add(sums, leaf):
+        s, h = F.bit_count(leaf["shown"]), F.bit_count(leaf["hidden"])
+        orders = F.factorial(s + h)
+        return F.transform(sums, lambda total, i: total + (
+            F.when(leaf["shown"].bitwiseAND(F.get(bits, i)) != 0, leaf["value"] * F.factorial(s - 1) * F.factorial(h) / orders)
+            .when(leaf["hidden"].bitwiseAND(F.get(bits, i)) != 0, -leaf["value"] * F.factorial(s) * F.factorial(h - 1) / orders)
+            .otherwise(0.0)))
+
+    return F.aggregate(leaves, F.array(*[F.lit(0.0) for _ in FEATURES]), add)
+
+
 def probability(model_kind: Column, base_prob: Column, trees: Column, feats: Column) -> Column:
     """``prob_1``: base_prob for constant models, else sigmoid(logit(base_prob) + leaves)."""
     inner = F.log(base_prob / (1 - base_prob)) + margin_sum(trees, feats)

@@ -121,8 +121,8 @@ def modelled_groups(labelled: DataFrame) -> DataFrame:
             .where(F.col("surface").isin(*SURFACES)).distinct())
 
 
-def predict_from_saved_full(matches: DataFrame, models: DataFrame) -> DataFrame:
-    """Score every pair's latest match with each current default-profile model of the pair.
+def score_latest_with_saved(matches: DataFrame, models: DataFrame) -> DataFrame:
+    """Every pair's latest feature row beside each current default-profile model of the pair, scored.
 
     One row per current model whose pair has a cleaned row on the model's
     surface. The scored row is the pair's latest match on any surface. The
@@ -133,11 +133,15 @@ def predict_from_saved_full(matches: DataFrame, models: DataFrame) -> DataFrame:
         modelled_groups(canonical_pair(matches)), GROUP, "left_semi")
     feats = match_features(matches, "full", only_pairs=live.select(*PAIR))
     latest = latest_pair_rows(feats)
-    scored = scoring.score(
+    return scoring.score(
         latest.withColumnRenamed("surface", "scored_surface"),
         live.select(*GROUP, "model_id", "model_kind", "base_prob", "_trees"), PAIR)
-    return scored.select(*GROUP, "model_id", F.col("match_id").alias("scored_match_id"),
-                         "prob_1", "prob_2")
+
+
+def predict_from_saved_full(matches: DataFrame, models: DataFrame) -> DataFrame:
+    """Score every pair's latest match with each current default-profile model of the pair."""
+    return score_latest_with_saved(matches, models).select(
+        *GROUP, "model_id", F.col("match_id").alias("scored_match_id"), "prob_1", "prob_2")
 
 
 def predict_from_saved_fast(matches: DataFrame, models: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = {
     "feed_touched_pairs": jobs_sql.FEED_TOUCHED_PAIRS,
     "pre_match_features": jobs_sql.PRE_MATCH_FEATURES,
     "winning_streaks": jobs_sql.WINNING_STREAKS, "common_opponents": jobs_sql.COMMON_OPPONENTS,
+    "records_when_asked": jobs_sql.RECORDS_WHEN_ASKED, "feature_drift": jobs_sql.FEATURE_DRIFT,
 }
 
 
