@@ -110,12 +110,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """
     ship_task_code()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    # Two hashes name a row: one alone could clash among billions of them.
+    docs = docs.withColumn("row", F.struct(F.xxhash64("doc_id", "text").alias("a"), F.crc32("text").alias("b")))
     full = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE))), lambda x: x != "")
     lines = docs.select("doc_id", "row", F.transform(full, lambda x: F.struct(
         F.char_length(x).alias("chars"), F.xxhash64(x).alias("a"), F.crc32(x).alias("b"))).alias("own")).mapInArrow(
         lambda batches: _numbered(batches, min_chars),
-        "doc_id long, row long, line int, least int, most int, a long, b long")
+        "doc_id long, row struct<a:long,b:long>, line int, least int, most int, a long, b long")
     suffixes, later = _ranked(written(lines, "lines").withColumn("n", F.lit(1)))
     runs, n = [later], 1
     while not suffixes.where((F.col("n") == n) & (F.col("most") > n)).isEmpty():
