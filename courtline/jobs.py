@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from courtline.config import PATTERN_COLUMNS, SURFACES
 from courtline.functions import names as fn
-from courtline.operators import history, pairs, quality, records, requests, sketches
+from courtline.operators import history, pairs, quality, records, requests, sketches, training
 from courtline.plans import features as feat
 from courtline.plans import audit, curate, forecasts, merge, players, predict
-from courtline.session import cut_lineage, scratch_path
+from courtline.session import cut_lineage, scratch_path, written
 from courtline.sources import model_store
 from courtline.sources.matches import ingest_matches as ingest
 from courtline.sources.matches import read_parquet, read_raw_matches, scan_matches
@@ -493,6 +493,12 @@ def train_unweighted(spark: SparkSession, folder: str) -> DataFrame:
                       "n_rows", "pos_weight", "base_prob", "trees")
 
 
+def fit_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, groups and fit seconds of every bucket of the default profile's training."""
+    report = training.fit_skew(feat.training_rows(materialised_features(spark, folder, "full")), "full")
+    return written(report, "fit-skew")
+
+
 def predict_full(spark: SparkSession, folder: str) -> DataFrame:
     """Train, store, reload and score every valid pair on each modelled surface."""
     feats = materialised_features(spark, folder, "full")

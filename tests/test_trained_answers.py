@@ -50,3 +50,12 @@ def test_streamed_retraining(spark, small):
     sent = {tuple(r) for r in merge.touched_pairs(matches, feed).collect()}
     kept = [r for r in jobs.load_models(spark, small).collect() if (r.player_1, r.player_2) not in sent or r.profile == "fast"]
     assert want and kept and all(store[tuple(r[c] for c in (*GROUP, "profile"))].model_id == r.model_id for r in kept)
+
+
+def test_fit_skew_report(spark, small):
+    plan = [r for r in jobs.train_weighted(spark, small).collect() if r.model_kind == "boosted"]
+    found = jobs.fit_skew_report(spark, small).collect()
+    assert sum(r.rows for r in found) == sum(r.n_rows for r in plan) and sum(r.groups for r in found) == len(plan) > 0
+    assert max(r.largest_group for r in found) == max(r.n_rows for r in plan) and all(r.seconds > 0 for r in found)
+    large = training.fit_skew(training_rows(jobs.features(spark, small)), "full", large_group_rows=1).collect()
+    assert sorted(r.rows for r in large) == sorted(r.n_rows for r in plan) and all(r.bucket is None for r in large)
