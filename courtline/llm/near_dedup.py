@@ -16,7 +16,7 @@ from courtline.session import ship_task_code
 
 #: At a similarity of 0.8, all bands of a pair differ once in two million times: (1 - 0.8**6) ** 48.
 BANDS, ROWS = 48, 6
-#: Shingles of the documents compared in one task; larger candidate groups are compared block by block.
+#: Shingles of the documents compared in one task; larger candidate groups are compared in parts.
 BLOCK_SHINGLES = 1_500_000
 
 
@@ -125,6 +125,50 @@ def _compare(table: pa.Table, length: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[far], "b": ids[label][far]})
 
 
+def _links_in_groups(docs: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links between the documents of each group: ``members`` has their ``node``, ``label`` of the group and size ``n``.
+
+    A group of several blocks is compared in pairs of blocks; each pair holds both blocks whole.
+    """
+    blocks = written(members.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")), "blocks")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != own)))
+    placed = members.join(blocks, "label").select(
+        F.col("node").alias("doc_id"), "label", own.alias("own"), other.alias("other")).select(
+        "doc_id", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return docs.join(placed.hint("shuffle_hash"), "doc_id").groupBy("label", "i", "j").applyInArrow(
+        lambda t: _compare(t.select(["doc_id", "text"]), length, percent), "a long, b long")
+
+
+def _links_in_crowds(docs: DataFrame, bands: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links that connect the near duplicates of groups too large for one task.
+
+    ``bands`` has ``doc_id``, its size ``n``, each ``band`` it shares and the
+    smallest document ``b`` there. Each document is first compared with the
+    one of these that it shares most bands with, which connects most copies
+    of a text in one pass. Only documents that still share a band with a part
+    they are not connected to are then compared with each other.
+    """
+    spokes = bands.where("doc_id <> b").groupBy("doc_id", "b").agg(F.count("*").alias("common"), F.max("n").alias("n"))
+    spokes = written(spokes.groupBy("doc_id").agg(
+        F.max("n").alias("n"), F.max_by("b", F.struct("common", -F.col("b"))).alias("centre")), "spokes")
+    slices = written(spokes.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("slices")), "slices")
+    placed = spokes.join(slices, "centre").select("doc_id", "centre", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice")).union(
+        slices.select("centre", "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))))
+    links = written(docs.join(placed.hint("shuffle_hash"), "doc_id").groupBy("centre", "slice").applyInArrow(
+        lambda t: _compare(t.select(["doc_id", "text"]), length, percent), "a long, b long"), "centre-links")
+
+    parts = components(links).select(F.col("node").alias("doc_id"), F.col("label").alias("part"))
+    parted = written(bands.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")), "parts")
+    apart = written(parted.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                    .where("low < high").select("band"), "apart")
+    rest = written(parted.join(apart, "band").select("doc_id", "b", "n"), "rest")
+    members = components(rest.select(F.col("doc_id").alias("a"), "b")).join(
+        rest.select(F.col("doc_id").alias("node"), "n").distinct(), "node")
+    return links.union(_links_in_groups(docs, written(members, "candidates"), length, percent))
+
+
 def near_duplicates(docs: DataFrame, length: int = 4, percent: int = 80) -> DataFrame:
     """Put documents whose shingle sets agree in ``percent`` of their union, or more, into one group.
 
@@ -138,8 +182,8 @@ def near_duplicates(docs: DataFrame, length: int = 4, percent: int = 80) -> Data
 
     Documents with equal sets are one candidate. Candidates that share a band
     of their sketches, or are connected by such, form a group; the full sets
-    of its documents are compared in one task, or, for a large group, block
-    by block.
+    of its documents are compared in one task, or, for a large group, with
+    a document they share most bands with and then where parts stay apart.
     """
     ship_task_code()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -158,16 +202,13 @@ def near_duplicates(docs: DataFrame, length: int = 4, percent: int = 80) -> Data
 
     sizes = equal.groupBy(F.col("first_id").alias("node")).agg(F.max("n_shingles").alias("n"))
     members = written(stars.join(sizes, "node"), "candidates")
-    blocks = members.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    # A group of several blocks is compared in pairs of blocks; each pair holds both blocks whole.
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != own)))
-    placed = members.join(blocks, "label").select(
-        F.col("node").alias("doc_id"), "label", own.alias("own"), other.alias("other")).select(
-        "doc_id", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = docs.join(placed.hint("shuffle_hash"), "doc_id").groupBy("label", "i", "j").applyInArrow(
-        lambda t: _compare(t.select(["doc_id", "text"]), length, percent), "a long, b long")
+    crowds = written(members.groupBy("label").agg(F.sum("n").alias("n")).where(
+        F.col("n") > BLOCK_SHINGLES).select("label"), "crowds")
+    links = _links_in_groups(docs, members.join(crowds, "label", "left_anti"), length, percent)
+    if not crowds.isEmpty():
+        crowded = members.join(crowds, "label").select(F.col("node").alias("doc_id"), "n")
+        links = links.union(_links_in_crowds(
+            docs, written(bands.join(crowded, "doc_id").join(shared, "band"), "crowded-bands"), length, percent))
 
     # Rows that share an id link the groups of equal sets they belong to.
     same = rows.join(equal.select("digest", "first_id"), "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))

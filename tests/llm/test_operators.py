@@ -87,9 +87,8 @@ def test_passages_of_rows_that_share_an_id(spark):
         (0, 200, 0), (1, 120, 0), (1, 200, 0), (2, 0, 0), (2, 1, 0), (2, 70, 70), (2, 71, 70), (3, 200, 200)]
 
 
-@pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 300])
-def test_near_duplicates(docs, rows, monkeypatch, block):
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+def near_groups(rows):
+    """Compare every two documents."""
     sets = {}
     for i, t in rows:
         own = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in split(t)]
@@ -101,8 +100,33 @@ def test_near_duplicates(docs, rows, monkeypatch, block):
             if both and 100 * both >= 80 * len(sets[i] | sets[j]) and label[i] != label[j]:
                 low, high = sorted((label[i], label[j]))
                 label = {k: low if v == high else v for k, v in label.items()}
-    want = sorted((i, len(s), label[i], label[i] == i) for i, s in sets.items())
-    assert answers(near_dedup.near_duplicates(docs), "doc_id", "n_shingles", "component_id", "kept") == want
+    return sorted((i, len(s), label[i], label[i] == i) for i, s in sets.items())
+
+
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 300])
+def test_near_duplicates(docs, rows, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    found = near_dedup.near_duplicates(docs)
+    assert answers(found, "doc_id", "n_shingles", "component_id", "kept") == near_groups(rows)
+
+
+def test_crowds_of_chained_and_merely_similar_texts(spark, monkeypatch):
+    """Texts linked only through others, and a family too unlike to be linked but alike enough to share bands."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[k * 6:k * 6 + 100]) for k in range(45)]
+    for _ in range(40):
+        own = [f"v{i}" for i in range(120)]
+        for at in draw.sample(range(120), 5):
+            own[at] = f"e{draw.random()}"
+        texts.append(" ".join(own))
+    draw.shuffle(texts)
+    rows = list(enumerate(texts))
+    want = near_groups(rows)
+    assert 10 < len({label for _, _, label, _ in want}) < len(texts) - 40
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert answers(found, "doc_id", "n_shingles", "component_id", "kept") == want
 
 
 def without_repeated_lines(rows, min_chars):
