@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from courtline import jobs, jobs_sql
-from courtline.config import MATCH_SCHEMA
+from courtline.config import MATCH_SCHEMA, REQUIRED_MATCH_COLUMNS
 from courtline.sources import match_table
 from courtline.sources.match_table import MatchTable
 from courtline.sources.snapshots import unused_folders
@@ -53,6 +53,13 @@ def test_feature_stream_equals_batch_answer(spark, small, scratch):
     assert not diff(rows_of_spark(got), want)
 
 
+def test_feature_stream_keeps_only_the_columns_it_needs(spark, small, scratch):
+    state = os.path.join(scratch, "state")
+    feed.stream_match_features(spark, os.path.join(small, "match_feed.parquet"), jobs.read_raw(spark, small), state)
+    kept = spark.read.parquet(os.path.join(state, "matches", "base-*", "rows")).columns
+    assert set(kept) - {"ingested_at", "removed", "bucket"} <= set(REQUIRED_MATCH_COLUMNS)
+
+
 def test_request_stream_equals_batch_answer(spark, small, scratch):
     got = jobs.stream_request_status(spark, small)
     want = jobs.answer_requests_saved(spark, small)
