@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,27 @@ def test_ratings_of_one_pair_and_of_none(spark):
     assert forecasts.player_ratings(matches_of(spark, ("", "Bea", 2))).count() == 0
 
 
+def test_ratings_of_constant_rivals_take_few_passes(spark, monkeypatch):
+    """Two players with nearly all their matches against each other do not hold up the fit (31 passes player by player)."""
+    rng = np.random.default_rng(3)
+    names = ["ana", "bea", *[f"p{i:02d}" for i in range(40)]]
+    strength = rng.normal(size=len(names))
+    met = [(0, 1)] * 30_000 + [tuple(rng.choice(len(names), 2, replace=False)) for _ in range(1500)]
+    won = rng.random(len(met)) < [1 / (1 + np.exp(strength[b] - strength[a])) for a, b in met]
+    results = [(names[a], names[b]) if w else (names[b], names[a]) for (a, b), w in zip(met, won)]
+    passes, fit = [], forecasts.LogisticRegression.fit
+
+    def counted(self, *args):
+        model = fit(self, *args)
+        passes.append(model.summary.totalIterations)
+        return model
+
+    monkeypatch.setattr(forecasts.LogisticRegression, "fit", counted)
+    ratings = forecasts.player_ratings(matches_of(spark, *[(*r, None) for r in results])).collect()
+    check_ratings({r.player: r.rating for r in ratings}, results)
+    assert len(passes) == 1 and passes[0] <= 25
+
+
 def test_any_request(spark, small):
     ratings = {r.player: r.rating for r in jobs.player_ratings(spark, small).collect()}
     met = Counter((r.player_1, r.player_2) for r in jobs.labelled_matches(spark, small).collect())
