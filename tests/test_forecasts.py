@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from courtline import jobs
@@ -155,3 +156,18 @@ def test_curated_twice_is_curated_once(spark, small):
     assert none.count() == 0
     assert once.drop("copies").exceptAll(again.drop("copies")).count() == 0
     assert once.agg(F.sum("copies")).first()[0] + aside.count() == matches.count()
+
+
+def test_forecast_fit_settles_in_few_passes_when_inputs_say_the_same(spark):
+    """Nearly equal inputs neither slow the fit down nor keep it from the best weights; constant ones are left out."""
+    rows = spark.range(4000).select(
+        (F.pmod(F.hash("id"), F.lit(1000)) / 1000).alias("a"), F.pmod(F.hash("id", F.lit(1)), F.lit(1000)).alias("noise"),
+        F.pmod(F.hash("id", F.lit(2)), F.lit(1000)).alias("luck")).select(
+        array_to_vector(F.array(*[F.col("a") + F.col("noise") * i * 1e-6 for i in range(31)], F.lit(1.0))).alias("inputs"),
+        (F.col("luck") < 1000 / (1 + F.exp(2 - 4 * F.col("a")))).cast("int").alias("label"))
+    model = forecasts._fit_forecasts(rows)
+    assert model.stages[-1].summary.totalIterations < 20
+    loss = forecasts.log_loss(F.col("label"), vector_to_array("probability")[1])
+    assert model.transform(rows).agg(F.avg(loss)).first()[0] < 0.6
+    one = rows.limit(1)
+    assert 0 <= forecasts._fit_forecasts(one).transform(one).select(vector_to_array("probability")[1]).first()[0] <= 1
