@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from courtline import jobs, jobs_sql
 from courtline.config import MATCH_SCHEMA, REQUIRED_MATCH_COLUMNS
+from courtline.operators import training
 from courtline.sources import match_table
 from courtline.sources.match_table import MatchTable
 from courtline.sources.snapshots import unused_folders
@@ -60,6 +61,15 @@ def test_feature_stream_keeps_only_the_columns_it_needs(spark, small, scratch):
     assert set(kept) - {"ingested_at", "removed", "bucket"} <= set(REQUIRED_MATCH_COLUMNS)
 
 
+def test_retraining_stream_keeps_only_the_columns_it_needs(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(training, "BOOST_ROUNDS", 1)
+    state = os.path.join(scratch, "state")
+    feed.stream_retrain_touched(spark, os.path.join(small, "match_feed.parquet"), jobs.read_raw(spark, small),
+                                jobs.read_saved_models(spark, small), state)
+    kept = spark.read.parquet(os.path.join(state, "matches", "base-*", "rows")).columns
+    assert set(kept) - {"ingested_at", "removed", "bucket"} <= set(REQUIRED_MATCH_COLUMNS)
+
+
 def test_request_stream_equals_batch_answer(spark, small, scratch):
     got = jobs.stream_request_status(spark, small)
     want = jobs.answer_requests_saved(spark, small)
