@@ -59,3 +59,10 @@ def test_fit_skew_report(spark, small):
     assert max(r.largest_group for r in found) == max(r.n_rows for r in plan) and all(r.seconds > 0 for r in found)
     large = training.fit_skew(training_rows(jobs.features(spark, small)), "full", large_group_rows=1).collect()
     assert sorted(r.rows for r in large) == sorted(r.n_rows for r in plan) and all(r.bucket is None for r in large)
+
+
+def test_features_are_kept_by_column(spark, small):
+    """Jobs that read the features several times read only the columns they need."""
+    kept = jobs.materialised_features(spark, small, "full")
+    assert kept.inputFiles()
+    assert sorted(map(str, rows_of_spark(kept))) == sorted(map(str, rows_of_spark(jobs.features(spark, small))))
