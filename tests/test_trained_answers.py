@@ -3,7 +3,8 @@
 from compare import rows_of_spark
 from courtline import jobs
 from courtline.operators import training
-from courtline.plans import merge
+from courtline.operators.pairs import canonical_pair
+from courtline.plans import merge, predict
 from courtline.plans.features import match_features, training_rows
 from courtline.sources.matches import nan_to_null
 
@@ -66,3 +67,12 @@ def test_features_are_kept_by_column(spark, small):
     kept = jobs.materialised_features(spark, small, "full")
     assert kept.inputFiles()
     assert sorted(map(str, rows_of_spark(kept))) == sorted(map(str, rows_of_spark(jobs.features(spark, small))))
+
+
+def test_features_of_asked_pairs_are_kept_by_column(spark, small):
+    matches = jobs.read_matches(spark, small)
+    status = predict.request_frame(jobs.read_requests(spark, small), canonical_pair(matches))
+    asked, kept = predict.asked_features(status, matches, "fast")
+    assert kept.inputFiles()
+    want = match_features(matches, "fast", only_pairs=asked)
+    assert sorted(map(str, rows_of_spark(kept))) == sorted(map(str, rows_of_spark(want)))
